@@ -1,0 +1,7 @@
+"""Plain SQL statements of what some jobs return, for cross-checking in DuckDB.
+
+Each statement reads the stored tables as views named after them and states
+the job's result without Spark; tests run them in DuckDB and compare.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
