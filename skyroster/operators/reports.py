@@ -79,7 +79,7 @@ def passenger_itinerary(passengers: DataFrame, reservations: DataFrame, flights:
     """One passenger's reportable booked flights in departure order."""
     require_passenger(passengers, passenger_id)
     booked = reservations.filter(F.col("passenger_id") == F.lit(passenger_id)).select("flight_id")
-    legs = reportable_flights(flights.join(booked, "flight_id", "left_semi"), airports, aircraft)
+    legs = reportable_flights(flights, airports, aircraft).join(booked, "flight_id")
     return legs.select(*ITINERARY_COLUMNS).orderBy(*board_order())
 
 

@@ -38,7 +38,7 @@ def merge_booking_changes(reservations: DataFrame, booking_log: DataFrame) -> Da
     """Stored reservations with the last well-formed change per seat applied."""
     changes = well_formed_booking_changes(booking_log)
     last = changes.groupBy(*PAIR).agg(_last_by_line(["action"]).alias("c"))
-    kept = reservations.select(*PAIR).join(last.select(*PAIR), PAIR, "left_anti")
+    kept = reservations.select(*PAIR).distinct().join(last.select(*PAIR), PAIR, "left_anti")
     held = last.filter(F.col("c.action") == "CREATE").select(*PAIR)
     return kept.unionByName(held)
 
