@@ -22,7 +22,16 @@ DEFAULT_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "skyroster") -> SparkSession:
-    """A local session for development, tests and timing runs."""
+    """A local session for development, tests and timing runs.
+
+    Python workers of a local session inherit the environment, so the folder
+    holding this package is put on their ``PYTHONPATH``; on a cluster the
+    package is shipped with ``--py-files`` instead.
+    """
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if package_root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([package_root, *paths])
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
