@@ -393,3 +393,53 @@ def apply_flight_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = _t(spark, tables_dir)
     replay = _flight_replay(spark, tables_dir)
     return _publish(spark, flight_replay.applied_flights(replay, t.flights), "flights", tables_dir, out_dir)
+
+
+# -- resumable replays -------------------------------------------------------
+
+def progress_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A progress folder that stays the same for the same job and input folder."""
+    import hashlib
+    from skyroster.session import checkpoint_root
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/progress/{job}-{digest}"
+
+
+def resume_flight_log(spark: SparkSession, tables_dir: str, progress_dir: str | None = None,
+                      stop_after: int | None = None, budget: int | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Replay the flight log durably: a stopped run continues where it stopped.
+
+    Each block of files is judged once and its verdicts committed under
+    ``progress_dir``; a restart on the same inputs skips committed blocks.
+    The flights table is published only once every block is committed.
+    """
+    from skyroster.plans.blocks import DEFAULT_BUDGET
+    from skyroster.plans.progress import Progress
+    t = _t(spark, tables_dir)
+    folder = progress_dir or progress_folder(spark, "resume_flight_log", tables_dir)
+    replay = flight_replay.replay_flight_log(_feed(spark, tables_dir, "flight_log"), t.flights, t.airports,
+                                             t.aircraft, t.reservations, budget or DEFAULT_BUDGET,
+                                             Progress(spark, folder), stop_after)
+    return _publish(spark, flight_replay.applied_flights(replay, t.flights), "flights", tables_dir, out_dir)
+
+
+def resume_booking_log(spark: SparkSession, tables_dir: str, progress_dir: str | None = None,
+                       stop_after: int | None = None, budget: int | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Replay the booking log durably: a stopped run continues where it stopped.
+
+    Passengers and reservations are published together, once every block of
+    files is committed.
+    """
+    from skyroster.plans.blocks import DEFAULT_BUDGET
+    from skyroster.plans.progress import Progress
+    t = _t(spark, tables_dir)
+    folder = progress_dir or progress_folder(spark, "resume_booking_log", tables_dir)
+    replay = booking_replay.replay_booking_log(_feed(spark, tables_dir, "booking_log"), t.reservations,
+                                               t.passengers, t.flights, t.aircraft, budget or DEFAULT_BUDGET,
+                                               Progress(spark, folder), stop_after)
+    target = out_dir or new_output_dir(spark, "bookings")
+    write_table(booking_replay.applied_passengers(replay, t.passengers), target, "passengers", tables_dir)
+    write_table(booking_replay.applied_reservations(replay, t.reservations), target, "reservations", tables_dir)
+    return read_table(spark, target, "reservations")

@@ -25,14 +25,24 @@ from pyspark.sql import functions as F
 DEFAULT_BUDGET = 2_000_000
 
 
-def assign_blocks(lines: DataFrame, budget: int = DEFAULT_BUDGET) -> tuple[DataFrame, list[int]]:
-    """Add ``block_id`` (0-based, in batch order); also return the block ids in use."""
+def block_bounds(lines: DataFrame, budget: int = DEFAULT_BUDGET) -> list[int]:
+    """Batch ids that split the lines into blocks of about ``budget`` lines."""
     total = lines.count()
     k = max(1, math.ceil(total / max(budget, 1)))
-    bounds: list[int] = []
-    if k > 1:
-        probs = [i / k for i in range(1, k)]
-        bounds = sorted(set(int(b) for b in lines.approxQuantile("batch_id", probs, 1.0 / (4 * k))))
+    if k == 1:
+        return []
+    probs = [i / k for i in range(1, k)]
+    return sorted(set(int(b) for b in lines.approxQuantile("batch_id", probs, 1.0 / (4 * k))))
+
+
+def assign_blocks(lines: DataFrame, budget: int = DEFAULT_BUDGET,
+                  bounds: list[int] | None = None) -> tuple[DataFrame, list[int]]:
+    """Add ``block_id`` (0-based, in batch order); also return the block ids in use.
+
+    A block holds the files with ``bounds[b-1] < batch_id <= bounds[b]``.
+    """
+    if bounds is None:
+        bounds = block_bounds(lines, budget)
     if bounds:
         marks = F.array(*[F.lit(b).cast("bigint") for b in bounds])
         block = F.size(F.filter(marks, lambda x: x < F.col("batch_id")))
