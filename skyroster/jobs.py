@@ -100,10 +100,6 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.duplicate_deliveries(_feeds(spark, tables_dir))
 
 
-def daily_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliveries.daily_feed_quality(_feeds(spark, tables_dir))
-
-
 # -- audits ------------------------------------------------------------------
 
 def check_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,3 +439,51 @@ def resume_booking_log(spark: SparkSession, tables_dir: str, progress_dir: str |
     write_table(booking_replay.applied_passengers(replay, t.passengers), target, "passengers", tables_dir)
     write_table(booking_replay.applied_reservations(replay, t.reservations), target, "reservations", tables_dir)
     return read_table(spark, target, "reservations")
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, job: str, tables_dir: str, state_dir: str | None) -> str:
+    return state_dir or progress_folder(spark, job, tables_dir)
+
+
+def stream_seat_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Held seats per flight from the booking log read as a stream."""
+    from skyroster.streaming import jobs as streams
+    return streams.stream_seat_counts(spark, tables_dir, _t(spark, tables_dir).reservations,
+                                      _stream_state(spark, "stream_seat_counts", tables_dir, state_dir))
+
+
+def stream_booking_activity(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Hourly booking and cancellation requests from the booking log stream."""
+    from skyroster.streaming import jobs as streams
+    return streams.stream_booking_activity(
+        spark, tables_dir, _stream_state(spark, "stream_booking_activity", tables_dir, state_dir))
+
+
+def daily_feed_quality(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Files, lines, empty and malformed lines per feed and landing day, from the feed streams."""
+    from skyroster.streaming import jobs as streams
+    return streams.daily_feed_quality(spark, tables_dir,
+                                      _stream_state(spark, "daily_feed_quality", tables_dir, state_dir))
+
+
+def stream_booking_log(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Apply booking log files as they land; publish passengers and reservations."""
+    from skyroster.streaming import jobs as streams
+    reservations, passengers, _ = streams.stream_booking_log(
+        spark, tables_dir, _t(spark, tables_dir), _stream_state(spark, "stream_booking_log", tables_dir, state_dir))
+    target = out_dir or new_output_dir(spark, "bookings")
+    write_table(passengers, target, "passengers", tables_dir)
+    write_table(reservations, target, "reservations", tables_dir)
+    return read_table(spark, target, "reservations")
+
+
+def stream_flight_log(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Apply flight log files as they land; publish the flights table."""
+    from skyroster.streaming import jobs as streams
+    flights, _ = streams.stream_flight_log(spark, tables_dir, _t(spark, tables_dir),
+                                           _stream_state(spark, "stream_flight_log", tables_dir, state_dir))
+    return _publish(spark, flights, "flights", tables_dir, out_dir)

@@ -90,13 +90,14 @@ class Progress:
 
 
 def run_blocks(blocks: list[int], judge, progress: Progress | None = None,
-               stop_after: int | None = None) -> DataFrame:
+               stop_after: int | None = None, known: DataFrame | None = None) -> DataFrame:
     """Judge blocks in order; ``judge(b, decided)`` returns block ``b``'s verdicts.
 
     With ``progress``, committed blocks are skipped and each newly judged block
     is committed.  ``stop_after`` stops the run after that many new blocks.
+    ``known`` holds verdicts already decided for files before the blocks.
     """
-    decided = progress.decided() if progress else None
+    decided = progress.decided() if progress else known
     done = set(progress.committed()) if progress else set()
     new = 0
     for b in blocks:

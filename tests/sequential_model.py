@@ -945,3 +945,25 @@ def replay_flights(d):
                 else:
                     state[fid] = old
     return [_flight_tuple(r) for r in state.values()], _verdict_rows(d, "flight_log", first_bad)
+
+
+def booking_activity(d):
+    agg = defaultdict(lambda: [0, 0, 0, 0])
+    for r in d.lines("booking_log"):
+        hour = r["received_at"].replace(minute=0, second=0, microsecond=0)
+        f = split(r["line"])
+        act = f[0].upper()
+        fid = p_int(get(f, 2))
+        pid = p_int(get(f, 3))
+        v = agg[hour]
+        if len(f) == 4 and act in ("CREATE", "DELETE") and fid is not None and pid is not None:
+            v[0 if act == "CREATE" else 1] += 1
+            if pid == 500:
+                v[3] += 1
+        else:
+            v[2] += 1
+    return [(h, *v) for h, v in agg.items()]
+
+
+def seat_counts(d):
+    return list(Counter(f for p, f in merge_booking_changes(d)).items())
