@@ -26,14 +26,18 @@ _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 
 
 def csv_fields(line: Column) -> Column:
-    """array<string> of the fields of a CSV line (one field for a blank line)."""
+    """array<string> of the fields of a CSV line (one field for a blank line).
+
+    Lines without a quote are split on commas directly; only lines holding a
+    quote take the regular-expression path.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_RAW_FIELD), 1)
 
     def unquote(x: Column) -> Column:
         content = F.replace(F.regexp_extract(x, _QUOTED, 1), F.lit('""'), F.lit('"'))
         return F.when(x.startswith('"'), F.concat(content, F.regexp_extract(x, _QUOTED, 2))).otherwise(x)
 
-    return F.transform(raw, unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.transform(raw, unquote))
 
 
 def field(fields: Column, position: int) -> Column:

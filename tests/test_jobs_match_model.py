@@ -168,3 +168,10 @@ def test_store_tables_round_trip(spark, data_root):
     counts = {r.table_name: r.rows for r in jobs.store_tables(spark, folder).collect()}
     assert counts == {name: len(getattr(d, name)) for name in
                       ["airports", "aircraft", "passengers", "flights", "reservations"]}
+
+
+def test_late_batches_where_files_are_late(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    expected = M.late_batches(M.Data(folder))
+    assert expected
+    same(rows(jobs.late_batches(spark, folder)), expected)

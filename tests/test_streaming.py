@@ -40,6 +40,9 @@ def _land_files(source: str, feed: str, files_per_part: int) -> str:
     for r in rows_:
         if r["batch_id"] not in batches:
             batches.append(r["batch_id"])
+    # Hold back every third file until the end, so those files land after
+    # files with higher batch ids and must take their batch-id place.
+    batches = [b for i, b in enumerate(batches) if i % 3 != 1] + [b for i, b in enumerate(batches) if i % 3 == 1]
     for i in range(0, len(batches), files_per_part):
         part = set(batches[i:i + files_per_part])
         chunk = [r for r in rows_ if r["batch_id"] in part]
