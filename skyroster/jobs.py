@@ -271,6 +271,11 @@ def seat_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.seat_demand_forecast(t.flights, t.aircraft, t.reservations)
 
 
+def seat_demand_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the seat demand model next to a predict-the-mean baseline."""
+    return forecast.forecast_error(seat_demand_forecast(spark, tables_dir))
+
+
 # -- merges and per-line checks ----------------------------------------------
 
 def merge_flight_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,25 +1,32 @@
 """Seat demand forecast: learn seats sold per flight from schedule features.
 
-Each flight's label is its number of reservations.  Features are the route
-(source and destination airports), airline, aircraft model, capacity and the
-departure's hour, weekday and month.  Categorical features are one-hot
-encoded and a regularised linear regression is trained with Spark ML on a
-deterministic hash split of flights, so training is distributed like any
-other job and the held-out flights measure accuracy.
+Each flight's label is its number of reservations.  Features describe the
+flight as scheduled: how busy its route and airports are (scheduled flights
+on the route, departures from its source and arrivals at its destination -
+counts that need no labels, so held-out flights leak nothing), its airline and
+aircraft model (small categories), capacity, planned duration and the
+departure's hour, weekday and month.  Seats sold are right-skewed (most
+flights are lightly booked, a few are full), so a gradient-boosted tree
+ensemble is trained with Spark ML on ``log1p(seats)`` and its predictions are
+mapped back, which tracks the typical flight rather than the mean.  The split
+into training and held-out flights is a deterministic hash of the flight id;
+the held-out flights measure accuracy.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroster.functions.durations import minutes_between
 from skyroster.operators.audits import seats_booked
 
-CATEGORICAL = ["source_airport", "destination_airport", "airline", "model"]
-NUMERIC = ["capacity", "dep_hour", "dep_weekday", "dep_month"]
+CATEGORICAL = ["airline", "model"]
+TRAFFIC = ["route_flights", "source_departures", "destination_arrivals"]
+NUMERIC = ["capacity", "duration", "dep_hour", "dep_weekday", "dep_month"]
 # One flight in this many is held out for evaluation.
 HOLDOUT_BUCKETS = 5
 
@@ -27,13 +34,22 @@ HOLDOUT_BUCKETS = 5
 def demand_features(flights: DataFrame, aircraft: DataFrame, reservations: DataFrame) -> DataFrame:
     """One row per flight with a known aircraft: features and the seats sold."""
     planes = aircraft.select("aircraft_id", "model", F.coalesce("capacity", F.lit(0)).alias("capacity"))
+    route = flights.groupBy("source_airport", "destination_airport").agg(
+        F.count(F.lit(1)).cast("double").alias("route_flights"))
+    departures = flights.groupBy("source_airport").agg(F.count(F.lit(1)).cast("double").alias("source_departures"))
+    arrivals = flights.groupBy("destination_airport").agg(
+        F.count(F.lit(1)).cast("double").alias("destination_arrivals"))
     dep = F.col("departure_time")
     return (flights.filter(dep.isNotNull())
             .join(planes, "aircraft_id")
+            .join(route, ["source_airport", "destination_airport"], "left")
+            .join(departures, "source_airport", "left")
+            .join(arrivals, "destination_airport", "left")
             .join(seats_booked(reservations, "seats"), "flight_id", "left")
-            .select("flight_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATEGORICAL[:-1]],
-                    F.coalesce("model", F.lit("")).alias("model"),
+            .select("flight_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATEGORICAL],
+                    *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in TRAFFIC],
                     F.col("capacity").cast("double").alias("capacity"),
+                    F.coalesce(minutes_between(dep, F.col("arrival_time")), F.lit(0.0)).alias("duration"),
                     F.hour(dep).cast("double").alias("dep_hour"),
                     F.dayofweek(dep).cast("double").alias("dep_weekday"),
                     F.month(dep).cast("double").alias("dep_month"),
@@ -43,12 +59,13 @@ def demand_features(flights: DataFrame, aircraft: DataFrame, reservations: DataF
 
 def demand_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                             maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + TRAFFIC + NUMERIC,
+                                outputCol="features")
+    # Shallow trees with at least 20 flights per leaf: the signal is weak and
+    # deeper trees learn noise.
+    model = GBTRegressor(featuresCol="features", labelCol="log_label", maxIter=30, maxDepth=3,
+                         minInstancesPerNode=20, seed=7)
+    return Pipeline(stages=[*indexers, assembler, model])
 
 
 def seat_demand_forecast(flights: DataFrame, aircraft: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -57,10 +74,10 @@ def seat_demand_forecast(flights: DataFrame, aircraft: DataFrame, reservations:
     Columns: flight_id, held_out, seats (actual), predicted_seats (clipped to
     the range 0..capacity).
     """
-    data = demand_features(flights, aircraft, reservations).cache()
+    data = demand_features(flights, aircraft, reservations).withColumn("log_label", F.log1p("label")).cache()
     model = demand_pipeline().fit(data.filter(~F.col("held_out")))
     scored = model.transform(data)
-    clipped = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.col("capacity"))
+    clipped = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.col("capacity"))
     return scored.select("flight_id", "held_out", F.col("label").cast("bigint").alias("seats"),
                          clipped.alias("predicted_seats"))
 
