@@ -149,3 +149,66 @@ def full_audit(airports: DataFrame, aircraft: DataFrame, passengers: DataFrame,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Plain SQL statements of the audits, over tables registered under their names.
+
+CHECK_AIRPORTS_SQL = """
+SELECT iata, 'name_empty' AS rule FROM airports WHERE length(airport_name) = 0
+UNION ALL SELECT iata, 'country_empty' FROM airports WHERE length(country) = 0
+UNION ALL SELECT iata, 'code_format' FROM airports WHERE length(iata) <> 3 OR iata <> upper(iata)
+"""
+
+CHECK_AIRCRAFT_SQL = """
+SELECT aircraft_id, 'capacity_negative' AS rule FROM aircraft WHERE capacity < 0
+UNION ALL SELECT aircraft_id, 'id_empty' FROM aircraft WHERE length(aircraft_id) = 0
+UNION ALL SELECT aircraft_id, 'model_empty' FROM aircraft WHERE length(model) = 0
+UNION ALL SELECT aircraft_id, 'airline_empty' FROM aircraft WHERE length(airline) = 0
+"""
+
+CHECK_PASSENGERS_SQL = """
+SELECT passenger_id, 'name_empty' AS rule FROM passengers WHERE length(passenger_name) = 0
+"""
+
+CHECK_FLIGHTS_SQL = """
+SELECT flight_id, 'same_airports' AS rule FROM flights WHERE source_airport = destination_airport
+UNION ALL SELECT flight_id, 'airline_empty' FROM flights WHERE length(airline) = 0
+UNION ALL SELECT flight_id, 'time_order' FROM flights WHERE NOT (departure_time < arrival_time)
+"""
+
+ORPHAN_FLIGHTS_SQL = """
+SELECT flight_id, 'unknown_source' AS rule, source_airport AS value FROM flights
+ WHERE source_airport IS NOT NULL AND source_airport NOT IN (SELECT iata FROM airports)
+UNION ALL SELECT flight_id, 'unknown_destination', destination_airport FROM flights
+ WHERE destination_airport IS NOT NULL AND destination_airport NOT IN (SELECT iata FROM airports)
+UNION ALL SELECT flight_id, 'unknown_aircraft', aircraft_id FROM flights
+ WHERE aircraft_id IS NOT NULL AND aircraft_id NOT IN (SELECT aircraft_id FROM aircraft)
+"""
+
+ORPHAN_RESERVATIONS_SQL = """
+SELECT passenger_id, flight_id, 'unknown_passenger' AS rule FROM reservations r
+ WHERE NOT EXISTS (SELECT 1 FROM passengers p WHERE p.passenger_id = r.passenger_id)
+UNION ALL SELECT passenger_id, flight_id, 'unknown_flight' FROM reservations r
+ WHERE NOT EXISTS (SELECT 1 FROM flights f WHERE f.flight_id = r.flight_id)
+"""
+
+INTERNATIONAL_VIOLATIONS_SQL = """
+SELECT f.flight_id, f.source_airport, f.destination_airport, s.country AS source_country,
+       d.country AS destination_country
+FROM flights f JOIN airports s ON s.iata = f.source_airport JOIN airports d ON d.iata = f.destination_airport
+WHERE s.country <> d.country AND (s.international_status = false OR d.international_status = false)
+"""
+
+AIRLINE_MISMATCHES_SQL = """
+SELECT f.flight_id, f.aircraft_id, f.airline AS flight_airline, a.airline AS aircraft_airline
+FROM flights f JOIN aircraft a ON a.aircraft_id = f.aircraft_id
+WHERE f.airline <> a.airline
+"""
+
+OVERBOOKED_FLIGHTS_SQL = """
+SELECT f.flight_id, f.aircraft_id, a.capacity, s.seats_booked
+FROM flights f JOIN aircraft a ON a.aircraft_id = f.aircraft_id
+JOIN (SELECT flight_id, count(*) AS seats_booked FROM reservations GROUP BY flight_id) s
+  ON s.flight_id = f.flight_id
+WHERE a.capacity IS NOT NULL AND s.seats_booked > a.capacity
+"""

@@ -206,3 +206,103 @@ def passenger_double_bookings(reservations: DataFrame, flights: DataFrame) -> Da
             .agg((F.sum("overlaps") / 2).cast("bigint").alias("overlapping_pairs"),
                  F.count_if(F.col("overlaps") > 0).alias("flights_involved"))
             .filter(F.col("overlapping_pairs") > 0))
+
+
+# Plain SQL statements of the reports, over tables registered under their names.
+
+_SEATS_SQL = "(SELECT flight_id, count(*) AS seats FROM reservations GROUP BY flight_id)"
+
+_REPORTABLE_SQL = """
+SELECT f.flight_id, f.airline, s.airport_name AS source_airport_name, d.airport_name AS dest_airport_name,
+       f.departure_time, f.arrival_time,
+       CAST(round((epoch_us(f.arrival_time) - epoch_us(f.departure_time)) / 60000000.0) AS INTEGER) AS duration,
+       f.aircraft_id, a.model, a.capacity
+FROM flights f JOIN airports s ON s.iata = f.source_airport JOIN airports d ON d.iata = f.destination_airport
+JOIN aircraft a ON a.aircraft_id = f.aircraft_id AND a.airline = f.airline
+"""
+
+FLIGHT_BOARD_SQL = f"""
+SELECT r.*, coalesce(b.seats, 0) AS seats_full
+FROM ({_REPORTABLE_SQL}) r LEFT JOIN {_SEATS_SQL} b ON b.flight_id = r.flight_id
+ORDER BY departure_time NULLS LAST, flight_id
+"""
+
+FLEET_UTILISATION_SQL = f"""
+SELECT a.aircraft_id, a.airline, a.model, count(f.flight_id) AS num_flights,
+       CASE WHEN count(f.flight_id) = 0 THEN 0
+            ELSE CAST(round_even(sum(epoch_us(f.arrival_time) - epoch_us(f.departure_time)) / 3600000000.0, 0)
+                      AS BIGINT) END AS flight_hours,
+       CASE WHEN count(f.flight_id) = 0 THEN 0.0
+            ELSE sum(coalesce(b.seats, 0)) / count(f.flight_id) END AS avg_seats_full,
+       a.capacity
+FROM aircraft a
+LEFT JOIN flights f ON f.aircraft_id = a.aircraft_id AND f.airline = a.airline
+LEFT JOIN {_SEATS_SQL} b ON b.flight_id = f.flight_id
+GROUP BY a.aircraft_id, a.airline, a.model, a.capacity
+ORDER BY a.aircraft_id
+"""
+
+ALL_ITINERARIES_SQL = f"""
+SELECT r.passenger_id, x.flight_id, x.airline, x.source_airport_name, x.dest_airport_name, x.departure_time,
+       x.arrival_time, x.duration, x.aircraft_id, x.model
+FROM reservations r JOIN ({_REPORTABLE_SQL}) x ON x.flight_id = r.flight_id
+WHERE r.passenger_id IN (SELECT passenger_id FROM passengers)
+ORDER BY r.passenger_id, x.departure_time NULLS LAST, x.flight_id
+"""
+
+ROUTE_LOAD_FACTORS_SQL = f"""
+SELECT f.source_airport, f.destination_airport, count(*) AS flights, sum(a.capacity) AS seats_offered,
+       sum(coalesce(b.seats, 0)) AS seats_booked,
+       CASE WHEN sum(a.capacity) <> 0 THEN sum(coalesce(b.seats, 0)) / sum(a.capacity) END AS load_factor
+FROM flights f JOIN aircraft a ON a.aircraft_id = f.aircraft_id AND a.airline = f.airline
+LEFT JOIN {_SEATS_SQL} b ON b.flight_id = f.flight_id
+GROUP BY f.source_airport, f.destination_airport
+"""
+
+AIRLINE_SUMMARY_SQL = f"""
+WITH names AS (SELECT airline FROM aircraft UNION SELECT airline FROM flights),
+fleet AS (SELECT airline, count(*) AS n FROM aircraft GROUP BY airline),
+flown AS (SELECT f.airline, count(*) AS n,
+                 sum(epoch_us(f.arrival_time) - epoch_us(f.departure_time)) / 3600000000.0 AS hours,
+                 sum(coalesce(b.seats, 0)) AS seats
+          FROM flights f LEFT JOIN {_SEATS_SQL} b ON b.flight_id = f.flight_id GROUP BY f.airline)
+SELECT n.airline, coalesce(a.n, 0) AS aircraft, coalesce(f.n, 0) AS flights,
+       coalesce(f.hours, 0.0) AS flight_hours, coalesce(f.seats, 0) AS seats_booked
+FROM names n LEFT JOIN fleet a ON a.airline IS NOT DISTINCT FROM n.airline
+LEFT JOIN flown f ON f.airline IS NOT DISTINCT FROM n.airline
+"""
+
+AIRPORT_DAILY_TRAFFIC_SQL = f"""
+WITH moves AS (
+  SELECT f.source_airport AS airport, CAST(f.departure_time AS DATE) AS day, 1 AS d, 0 AS a,
+         coalesce(b.seats, 0) AS p
+  FROM flights f LEFT JOIN {_SEATS_SQL} b ON b.flight_id = f.flight_id
+  WHERE f.source_airport IS NOT NULL AND f.departure_time IS NOT NULL
+  UNION ALL
+  SELECT destination_airport, CAST(arrival_time AS DATE), 0, 1, 0 FROM flights
+  WHERE destination_airport IS NOT NULL AND arrival_time IS NOT NULL)
+SELECT airport, day, sum(d) AS departures, sum(a) AS arrivals, sum(p) AS passengers_departing
+FROM moves GROUP BY airport, day
+"""
+
+TOP_ROUTES_BY_BOOKINGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY booked DESC, source_airport, destination_airport) AS INTEGER) AS rank,
+       source_airport, destination_airport, booked, flights
+FROM (SELECT f.source_airport, f.destination_airport, sum(coalesce(b.seats, 0)) AS booked, count(*) AS flights
+      FROM flights f LEFT JOIN {_SEATS_SQL} b ON b.flight_id = f.flight_id
+      WHERE f.source_airport IS NOT NULL AND f.destination_airport IS NOT NULL
+      GROUP BY f.source_airport, f.destination_airport) t
+ORDER BY rank LIMIT 10
+"""
+
+PASSENGER_CONNECTIONS_SQL = """
+SELECT * FROM (
+  SELECT r.passenger_id, f.flight_id,
+         lead(f.flight_id) OVER w AS next_flight_id,
+         (epoch_us(lead(f.departure_time) OVER w) - epoch_us(f.arrival_time)) / 60000000.0 AS connection_minutes,
+         f.destination_airport = lead(f.source_airport) OVER w AS same_airport
+  FROM reservations r JOIN flights f ON f.flight_id = r.flight_id
+  WHERE f.departure_time IS NOT NULL
+  WINDOW w AS (PARTITION BY r.passenger_id ORDER BY f.departure_time, f.flight_id)
+) t WHERE next_flight_id IS NOT NULL
+"""
