@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyroster.functions.durations import US_PER_HOUR, duration_minutes, elapsed_us, minutes_between, \
     whole_hours_half_even
 from skyroster.operators.audits import seats_booked
+from skyroster.operators.hot_keys import HOT_THRESHOLD, with_next, with_running_counts
 
 def board_order() -> list[Column]:
     """Departure time (missing times last), then flight id."""
@@ -160,26 +161,30 @@ def _trips(reservations: DataFrame, flights: DataFrame) -> DataFrame:
     return reservations.select("passenger_id", "flight_id").join(legs, "flight_id")
 
 
-def passenger_connections(reservations: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each passenger's consecutive booked flights with connection time."""
-    w = Window.partitionBy("passenger_id").orderBy("departure_time", "flight_id")
-    trips = (_trips(reservations, flights)
-             .withColumn("next_flight_id", F.lead("flight_id").over(w))
-             .withColumn("next_departure", F.lead("departure_time").over(w))
-             .withColumn("next_source", F.lead("source_airport").over(w)))
+def passenger_connections(reservations: DataFrame, flights: DataFrame,
+                          hot_threshold: int = HOT_THRESHOLD) -> DataFrame:
+    """Each passenger's consecutive booked flights with connection time.
+
+    A passenger with very many bookings is split by departure minute so that
+    no single task orders all of their flights (``skyroster.operators.hot_keys``).
+    """
+    trips = with_next(_trips(reservations, flights), "passenger_id", ["departure_time", "flight_id"],
+                      ["flight_id", "departure_time", "source_airport"], "departure_time", hot_threshold)
     return trips.filter(F.col("next_flight_id").isNotNull()).select(
         "passenger_id", "flight_id", "next_flight_id",
-        minutes_between(F.col("arrival_time"), F.col("next_departure")).alias("connection_minutes"),
-        (F.col("destination_airport") == F.col("next_source")).alias("same_airport"))
+        minutes_between(F.col("arrival_time"), F.col("next_departure_time")).alias("connection_minutes"),
+        (F.col("destination_airport") == F.col("next_source_airport")).alias("same_airport"))
 
 
-def passenger_double_bookings(reservations: DataFrame, flights: DataFrame) -> DataFrame:
+def passenger_double_bookings(reservations: DataFrame, flights: DataFrame,
+                              hot_threshold: int = HOT_THRESHOLD) -> DataFrame:
     """Per passenger, pairs of booked flights whose flying times overlap.
 
     Pairs are counted, never built: for flight ``i`` the number of flights
     overlapping it is ``#(departures before arr_i) - #(arrivals at or before
     dep_i) - 1``, both read from running counts over the passenger's time
-    ordered departure and arrival events.
+    ordered departure and arrival events.  Running counts of a passenger with
+    very many bookings are split by minute (``skyroster.operators.hot_keys``).
     """
     legs = flights.filter(F.col("departure_time").isNotNull() & F.col("arrival_time").isNotNull()
                           & (F.col("departure_time") < F.col("arrival_time"))).select(
@@ -194,11 +199,9 @@ def passenger_double_bookings(reservations: DataFrame, flights: DataFrame) -> Da
         F.struct(F.col("arrival_time").alias("t"), F.lit(2).alias("kind")),
         F.struct(F.col("departure_time").alias("t"), F.lit(3).alias("kind")),
     )).alias("e")).select("passenger_id", "flight_id", "e.t", "e.kind")
-    w = Window.partitionBy("passenger_id").orderBy("t", "kind", "flight_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    counted = (events.withColumn("arrivals", F.sum((F.col("kind") == 0).cast("int")).over(w))
-               .withColumn("departures", F.sum((F.col("kind") == 3).cast("int")).over(w))
-               .filter(F.col("kind").isin(1, 2)))
+    counted = with_running_counts(events, "passenger_id", ["t", "kind", "flight_id"],
+                                  {"arrivals": F.col("kind") == 0, "departures": F.col("kind") == 3}, "t",
+                                  hot_threshold).filter(F.col("kind").isin(1, 2))
     per_flight = counted.groupBy("passenger_id", "flight_id").agg(
         (F.sum(F.when(F.col("kind") == 2, F.col("departures")).otherwise(0))
          - F.sum(F.when(F.col("kind") == 1, F.col("arrivals")).otherwise(0)) - 1).alias("overlaps"))

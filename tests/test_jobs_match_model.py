@@ -175,3 +175,17 @@ def test_late_batches_where_files_are_late(spark, data_root):
     expected = M.late_batches(M.Data(folder))
     assert expected
     same(rows(jobs.late_batches(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_hot_passengers_split_by_minute_give_the_same_answers(spark, data_root, dataset):
+    from skyroster.operators import reports
+    from skyroster.sources.tables import read_tables
+    t = read_tables(spark, os.path.join(data_root, dataset))
+    d = model(data_root, dataset)
+    # A threshold of 50 bookings sends the system passenger (and a few
+    # others) through the split path.
+    same(rows(reports.passenger_connections(t.reservations, t.flights, hot_threshold=50)),
+         M.passenger_connections(d))
+    same(rows(reports.passenger_double_bookings(t.reservations, t.flights, hot_threshold=50)),
+         M.passenger_double_bookings(d))
