@@ -67,29 +67,39 @@ def with_next(df: DataFrame, key: str, order: list[str], carry: list[str], ts: s
     return plain.unionByName(split)
 
 
-def with_running_counts(df: DataFrame, key: str, order: list, counted: dict[str, Column], ts: str,
-                        threshold: int = HOT_THRESHOLD) -> DataFrame:
-    """Add, for each ``name: condition``, the number of rows of the same key up
-    to and including this one in ``order`` for which the condition holds.
+def with_running_sums(df: DataFrame, key: str, order: list, sums: dict[str, Column], ts: str,
+                      threshold: int = HOT_THRESHOLD) -> DataFrame:
+    """Add, for each ``name: value``, the sum of ``value`` over rows of the same
+    key up to and including this one in ``order``.
 
     ``order`` must sort rows with a missing ``ts`` last, as buckets do.
     """
-    flags = {name: F.when(cond, 1).otherwise(0) for name, cond in counted.items()}
     cold, hot = split_by_heat(df, key, threshold)
     upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     plain = cold
-    for name, flag in flags.items():
-        plain = plain.withColumn(name, F.sum(flag).over(upto))
+    for name, value in sums.items():
+        plain = plain.withColumn(name, F.sum(value).over(upto))
     bucketed = hot.withColumn("_bucket", minute_bucket(F.col(ts)))
     local_upto = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    totals = bucketed.groupBy(key, "_bucket").agg(*[F.sum(flag).alias(f"_t_{name}") for name, flag in flags.items()])
+    totals = bucketed.groupBy(key, "_bucket").agg(*[F.sum(value).alias(f"_t_{name}") for name, value in sums.items()])
     earlier = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
-    for name in flags:
+    for name in sums:
         totals = totals.withColumn(f"_p_{name}", F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)))
-    split = _join_on_bucket(bucketed, totals.select(key, "_bucket", *[f"_p_{n}" for n in flags]), key)
-    for name, flag in flags.items():
-        split = split.withColumn(name, F.sum(flag).over(local_upto) + F.col(f"_p_{name}"))
-    split = split.drop("_bucket", *[f"_p_{n}" for n in flags])
+    split = _join_on_bucket(bucketed, totals.select(key, "_bucket", *[f"_p_{n}" for n in sums]), key)
+    for name, value in sums.items():
+        split = split.withColumn(name, F.sum(value).over(local_upto) + F.col(f"_p_{name}"))
+    split = split.drop("_bucket", *[f"_p_{n}" for n in sums])
     return plain.unionByName(split)
+
+
+def with_running_counts(df: DataFrame, key: str, order: list, counted: dict[str, Column], ts: str,
+                        threshold: int = HOT_THRESHOLD) -> DataFrame:
+    """Add, for each ``name: condition``, the number of rows of the same key up
+    to and including this one in ``order`` for which the condition holds.
+
+    ``order`` must sort rows with a missing ``ts`` last, as buckets do.
+    """
+    flags = {name: F.when(cond, 1).otherwise(0) for name, cond in counted.items()}
+    return with_running_sums(df, key, order, flags, ts, threshold)
