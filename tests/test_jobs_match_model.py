@@ -189,3 +189,18 @@ def test_hot_passengers_split_by_minute_give_the_same_answers(spark, data_root,
          M.passenger_connections(d))
     same(rows(reports.passenger_double_bookings(t.reservations, t.flights, hot_threshold=50)),
          M.passenger_double_bookings(d))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_hot_aircraft_split_by_minute_give_the_same_rotations(spark, data_root, dataset):
+    from skyroster.operators import rotations
+    from skyroster.sources.tables import read_tables
+    flights = read_tables(spark, os.path.join(data_root, dataset)).flights
+    d = model(data_root, dataset)
+    # A threshold of 3 legs sends almost every aircraft through the split path.
+    legs = rotations.with_neighbours(flights, hot_threshold=3)
+    same(rows(legs.select("aircraft_id", "flight_id", "leg_no", "legs", "prev_destination", "prev_arrival",
+                          "next_source", "next_departure")), M.rotation_legs(d))
+    same(rows(legs.filter(rotations.continuity_fault()).select(
+        "aircraft_id", "flight_id", "prev_destination", "source_airport", "destination_airport", "next_source")),
+        M.continuity_violations(d))
