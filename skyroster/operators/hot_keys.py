@@ -26,8 +26,11 @@ def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold).select(key)
 
 
-def split_by_heat(df: DataFrame, key: str, threshold: int) -> tuple[DataFrame, DataFrame]:
-    """(rows of ordinary keys, rows of hot keys)."""
+def split_by_heat(df: DataFrame, key: str, threshold: int) -> tuple[DataFrame | None, DataFrame]:
+    """(rows of ordinary keys, rows of hot keys); with ``threshold <= 0`` every
+    key is hot and there are no ordinary rows (None)."""
+    if threshold <= 0:
+        return None, df
     hot = F.broadcast(hot_keys(df, key, threshold))
     return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
@@ -56,7 +59,6 @@ def with_next(df: DataFrame, key: str, order: list[str], carry: list[str], ts: s
         return out.drop("_next")
 
     cold, hot = split_by_heat(df, key, threshold)
-    plain = finish(cold, F.lead(row).over(Window.partitionBy(key).orderBy(*order)))
     bucketed = hot.withColumn("_bucket", minute_bucket(F.col(ts)))
     local = bucketed.withColumn("_local", F.lead(row).over(Window.partitionBy(key, "_bucket").orderBy(*order)))
     firsts = bucketed.groupBy(key, "_bucket").agg(F.min(row).alias("_first"))
@@ -64,7 +66,9 @@ def with_next(df: DataFrame, key: str, order: list[str], carry: list[str], ts: s
         Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last())))
     joined = _join_on_bucket(local, following.select(key, "_bucket", "_following"), key)
     split = finish(joined, F.coalesce("_local", "_following")).drop("_bucket", "_local", "_following")
-    return plain.unionByName(split)
+    if cold is None:
+        return split
+    return finish(cold, F.lead(row).over(Window.partitionBy(key).orderBy(*order))).unionByName(split)
 
 
 def with_running_sums(df: DataFrame, key: str, order: list, sums: dict[str, Column], ts: str,
@@ -75,10 +79,6 @@ def with_running_sums(df: DataFrame, key: str, order: list, sums: dict[str, Colu
     ``order`` must sort rows with a missing ``ts`` last, as buckets do.
     """
     cold, hot = split_by_heat(df, key, threshold)
-    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain = cold
-    for name, value in sums.items():
-        plain = plain.withColumn(name, F.sum(value).over(upto))
     bucketed = hot.withColumn("_bucket", minute_bucket(F.col(ts)))
     local_upto = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -91,6 +91,12 @@ def with_running_sums(df: DataFrame, key: str, order: list, sums: dict[str, Colu
     for name, value in sums.items():
         split = split.withColumn(name, F.sum(value).over(local_upto) + F.col(f"_p_{name}"))
     split = split.drop("_bucket", *[f"_p_{n}" for n in sums])
+    if cold is None:
+        return split
+    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = cold
+    for name, value in sums.items():
+        plain = plain.withColumn(name, F.sum(value).over(upto))
     return plain.unionByName(split)
 
 
