@@ -362,6 +362,11 @@ def booking_log_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _booking_replay(spark, tables_dir).verdicts
 
 
+def booking_log_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected booking log files: first failing line and the first rule it breaks."""
+    return _booking_replay(spark, tables_dir).rejections
+
+
 def apply_booking_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the booking log; write passengers and reservations together."""
     t = _t(spark, tables_dir)
@@ -389,6 +394,11 @@ def flight_log_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flight_replay(spark, tables_dir).verdicts
 
 
+def flight_log_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected flight log files: first failing line and the first rule it breaks."""
+    return _flight_replay(spark, tables_dir).rejections
+
+
 def apply_flight_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the flight log; write the new flights table to a new folder."""
     t = _t(spark, tables_dir)

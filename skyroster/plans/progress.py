@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERDICTS_SCHEMA = "batch_id long, accepted boolean, first_bad_line int"
+VERDICTS_SCHEMA = "batch_id long, accepted boolean, first_bad_line int, rule string"
 
 
 class StopRequested(RuntimeError):
@@ -83,7 +83,7 @@ class Progress:
     def commit(self, block: int, verdicts: DataFrame) -> DataFrame:
         attempt = f"{block}-{uuid.uuid4().hex[:12]}"
         target = f"{self.folder}/blocks/{attempt}"
-        verdicts.select("batch_id", "accepted", "first_bad_line").write.parquet(target)
+        verdicts.select("batch_id", "accepted", "first_bad_line", "rule").write.parquet(target)
         self.spark.createDataFrame([(block, attempt)], "block int, attempt string").coalesce(1).write.parquet(
             f"{self.folder}/commits/{block}")
         return self.spark.read.schema(VERDICTS_SCHEMA).parquet(target)
@@ -123,3 +123,9 @@ def final_verdicts(files: DataFrame, decided: DataFrame) -> DataFrame:
             .select("batch_id", F.coalesce("accepted", F.lit(True)).alias("accepted"),
                     F.col("first_bad_line").cast("int").alias("first_bad_line"),
                     F.col("lines").cast("bigint").alias("lines")))
+
+
+def rejections(decided: DataFrame) -> DataFrame:
+    """Rejected files with their first failing line and the first rule it breaks."""
+    return decided.filter(~F.col("accepted")).select(
+        "batch_id", F.col("first_bad_line").cast("int").alias("line_no"), "rule")

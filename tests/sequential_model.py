@@ -839,38 +839,56 @@ def replay_bookings(d):
     caps = {r["aircraft_id"]: r["capacity"] for r in d.aircraft}
     flights = {r["flight_id"]: r for r in d.flights}
     names = {r["passenger_id"]: r["passenger_name"] for r in d.passengers}
-    first_bad = {}
+    stored = set(names)
+    first_bad, rules = {}, {}
+
+    def judge(f, undo):
+        if len(f) != 4:
+            return "field_count"
+        act = f[0].upper()
+        if act not in ("CREATE", "DELETE"):
+            return "bad_action"
+        fid, pid = p_int(f[1]), p_int(f[2])
+        if pid is None or (act == "DELETE" and fid is None):
+            return "bad_type"
+        if act == "DELETE":
+            if (pid, fid) not in held:
+                return "missing_delete"
+            held.discard((pid, fid))
+            count[fid] -= 1
+            undo.append(("del", (pid, fid)))
+            return None
+        name = f[3]
+        if len(name) == 0:
+            return "name_empty"
+        if len(name) > 1000:
+            return "name_too_long"
+        if pid in names and names[pid] != name:
+            return "name_conflict"
+        if fid is None:
+            return "bad_type"
+        fl = flights.get(fid)
+        cap = caps.get(fl["aircraft_id"]) if fl else None
+        if cap is not None and count[fid] > 0 and count[fid] >= cap:
+            return "flight_full"
+        if (pid, fid) in held:
+            return "duplicate_key"
+        if fl is None:
+            return "unknown_flight"
+        if pid not in names:
+            names[pid] = name
+            undo.append(("name", pid))
+        held.add((pid, fid))
+        count[fid] += 1
+        undo.append(("add", (pid, fid)))
+        return None
+
     for b, lines in sorted(_by_file(d.lines("booking_log")).items()):
         undo = []
         for r in sorted(lines, key=lambda r: r["line_no"]):
-            f = split(r["line"])
-            bad = len(f) != 4 or f[0].upper() not in ("CREATE", "DELETE")
-            fid = pid = None
-            if not bad:
-                fid, pid = p_int(f[1]), p_int(f[2])
-                bad = fid is None or pid is None
-            if not bad and f[0].upper() == "CREATE":
-                name = f[3]
-                fl = flights.get(fid)
-                cap = caps.get(fl["aircraft_id"]) if fl else None
-                bad = (len(name) == 0 or len(name) > 1000 or (pid in names and names[pid] != name)
-                       or (cap is not None and count[fid] > 0 and count[fid] >= cap)
-                       or (pid, fid) in held or fl is None)
-                if not bad:
-                    if pid not in names:
-                        names[pid] = name
-                        undo.append(("name", pid))
-                    held.add((pid, fid))
-                    count[fid] += 1
-                    undo.append(("add", (pid, fid)))
-            elif not bad:
-                bad = (pid, fid) not in held
-                if not bad:
-                    held.discard((pid, fid))
-                    count[fid] -= 1
-                    undo.append(("del", (pid, fid)))
-            if bad:
-                first_bad[b] = r["line_no"]
+            rule = judge(split(r["line"]), undo)
+            if rule:
+                first_bad[b], rules[b] = r["line_no"], rule
                 break
         if b in first_bad:
             for kind, x in reversed(undo):
@@ -882,7 +900,8 @@ def replay_bookings(d):
                 else:
                     held.add(x)
                     count[x[1]] += 1
-    return held, names, _verdict_rows(d, "booking_log", first_bad)
+    rejections = [(b, first_bad[b], rules[b]) for b in first_bad]
+    return held, names, _verdict_rows(d, "booking_log", first_bad), rejections
 
 
 def replay_flights(d):
@@ -890,53 +909,73 @@ def replay_flights(d):
     ap = {r["iata"]: r for r in d.airports}
     ac = {r["aircraft_id"]: r for r in d.aircraft}
     s = seats(d)
-    first_bad = {}
+    first_bad, rules = {}, {}
 
-    def rotation_ok(a):
+    def rotation_rule(a):
         legs = sorted((r for r in state.values() if r["aircraft_id"] == a), key=_sort_key)
         c, t = rotation_faults(legs)
-        return not c and not t
+        return "continuity" if c else ("turnaround" if t else None)
+
+    def judge(f, undo):
+        act = f[0].upper()
+        rule = shape_rule("flight_log", f)
+        if rule:
+            return rule
+        fid = p_int(f[1])
+        if fid is None:
+            return "bad_type"
+        if act == "DELETE":
+            cur = state.get(fid)
+            if cur is None:
+                return "missing_delete"
+            if cur["aircraft_id"] is not None:
+                legs = sorted((x for x in state.values() if x["aircraft_id"] == cur["aircraft_id"]), key=_sort_key)
+                pos = [x["flight_id"] for x in legs].index(fid)
+                if 0 < pos < len(legs) - 1:
+                    return "interior_delete"
+            if s[fid] > 0:
+                return "flight_has_bookings"
+            undo.append((fid, state.pop(fid)))
+            return None
+        dep, arr = p_time(f[5]), p_time(f[6])
+        if dep is None or arr is None:
+            return "bad_type"
+        if act == "UPDATE" and fid not in state:
+            return None
+        s_ap, d_ap, plane = ap.get(f[3]), ap.get(f[4]), ac.get(f[7])
+        if act == "UPDATE" and plane is not None and plane["capacity"] is not None and s[fid] > plane["capacity"]:
+            return "undersized_aircraft"
+        if plane is not None and plane["airline"] is not None and plane["airline"] != f[2]:
+            return "airline_mismatch"
+        if s_ap and d_ap and s_ap["country"] is not None and d_ap["country"] is not None \
+                and s_ap["country"] != d_ap["country"] \
+                and (s_ap["international_status"] is False or d_ap["international_status"] is False):
+            return "international"
+        if f[3] == f[4]:
+            return "same_airports"
+        if f[2] == "":
+            return "airline_empty"
+        if not dep < arr:
+            return "time_order"
+        if act == "CREATE" and fid in state:
+            return "duplicate_key"
+        if s_ap is None:
+            return "unknown_source"
+        if d_ap is None:
+            return "unknown_destination"
+        if plane is None:
+            return "unknown_aircraft"
+        undo.append((fid, state.get(fid)))
+        state[fid] = {"flight_id": fid, "airline": f[2], "source_airport": f[3], "destination_airport": f[4],
+                      "departure_time": dep, "arrival_time": arr, "aircraft_id": f[7]}
+        return rotation_rule(f[7])
 
     for b, lines in sorted(_by_file(d.lines("flight_log")).items()):
         undo = []
         for r in sorted(lines, key=lambda r: r["line_no"]):
-            f = split(r["line"])
-            act = f[0].upper()
-            bad = shape_rule("flight_log", f) is not None
-            fid = p_int(get(f, 2)) if not bad else None
-            bad = bad or fid is None
-            if not bad and act == "DELETE":
-                cur = state.get(fid)
-                bad = cur is None or s[fid] > 0
-                if not bad and cur["aircraft_id"] is not None:
-                    legs = sorted((x for x in state.values() if x["aircraft_id"] == cur["aircraft_id"]),
-                                  key=_sort_key)
-                    pos = [x["flight_id"] for x in legs].index(fid)
-                    bad = 0 < pos < len(legs) - 1
-                if not bad:
-                    undo.append((fid, state.pop(fid)))
-            elif not bad:
-                dep, arr = p_time(f[5]), p_time(f[6])
-                bad = dep is None or arr is None
-                if not bad and act == "UPDATE" and fid not in state:
-                    continue
-                if not bad:
-                    row = {"flight_id": fid, "airline": f[2], "source_airport": f[3], "destination_airport": f[4],
-                           "departure_time": dep, "arrival_time": arr, "aircraft_id": f[7]}
-                    s_ap, d_ap, plane = ap.get(f[3]), ap.get(f[4]), ac.get(f[7])
-                    bad = (f[2] == "" or f[3] == f[4] or not dep < arr or s_ap is None or d_ap is None
-                           or plane is None or (plane["airline"] is not None and plane["airline"] != f[2])
-                           or (s_ap["country"] is not None and d_ap["country"] is not None
-                               and s_ap["country"] != d_ap["country"]
-                               and (s_ap["international_status"] is False or d_ap["international_status"] is False))
-                           or (act == "CREATE" and fid in state)
-                           or (act == "UPDATE" and plane["capacity"] is not None and s[fid] > plane["capacity"]))
-                    if not bad:
-                        undo.append((fid, state.get(fid)))
-                        state[fid] = row
-                        bad = not rotation_ok(f[7])
-            if bad:
-                first_bad[b] = r["line_no"]
+            rule = judge(split(r["line"]), undo)
+            if rule:
+                first_bad[b], rules[b] = r["line_no"], rule
                 break
         if b in first_bad:
             for fid, old in reversed(undo):
@@ -944,7 +983,8 @@ def replay_flights(d):
                     state.pop(fid, None)
                 else:
                     state[fid] = old
-    return [_flight_tuple(r) for r in state.values()], _verdict_rows(d, "flight_log", first_bad)
+    rejections = [(b, first_bad[b], rules[b]) for b in first_bad]
+    return [_flight_tuple(r) for r in state.values()], _verdict_rows(d, "flight_log", first_bad), rejections
 
 
 def booking_activity(d):

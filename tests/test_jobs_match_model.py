@@ -93,6 +93,8 @@ SIMPLE = {
     "booking_log_verdicts": lambda d: M.replay_bookings(d)[2],
     "apply_flight_log": lambda d: M.replay_flights(d)[0],
     "flight_log_verdicts": lambda d: M.replay_flights(d)[1],
+    "booking_log_rejections": lambda d: M.replay_bookings(d)[3],
+    "flight_log_rejections": lambda d: M.replay_flights(d)[2],
 }
 
 ORDERED = {

@@ -61,13 +61,13 @@ def test_log_stream_with_files_landing_one_by_one(spark, data_root, log):
     if log == "booking_log":
         reservations, passengers, verdicts = streams.stream_booking_log(spark, landing, tables, state, feed=None,
                                                                         max_files_per_trigger=1)
-        held, names, model_verdicts = M.replay_bookings(model(data_root, "odd"))
+        held, names, model_verdicts, _ = M.replay_bookings(model(data_root, "odd"))
         same(rows(reservations), list(held))
         same(rows(passengers), list(names.items()))
     else:
         flights, verdicts = streams.stream_flight_log(spark, landing, tables, state, feed=None,
                                                       max_files_per_trigger=1)
-        model_flights, model_verdicts = M.replay_flights(model(data_root, "odd"))
+        model_flights, model_verdicts, _ = M.replay_flights(model(data_root, "odd"))
         same(rows(flights), model_flights)
     same(rows(verdicts), model_verdicts)
 
