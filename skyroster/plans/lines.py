@@ -87,18 +87,18 @@ def flight_log_type_errors(flight_log: DataFrame) -> DataFrame:
         "batch_id", "line_no", "e.field", "e.rule")
 
 
-def well_formed_flight_changes(flight_log: DataFrame) -> DataFrame:
+def well_formed_flight_changes(flight_log: DataFrame, distinct: bool = True) -> DataFrame:
     """Flight lines that parse completely: CREATE/UPDATE with 8 fields, an
     integer id and two valid times, or DELETE with 2 fields and an integer id."""
-    parsed = parse_flight_log(flight_log)
+    parsed = parse_flight_log(flight_log, distinct)
     full = parsed["action"].isin("CREATE", "UPDATE") & (parsed["n_fields"] == 8) \
         & parsed["departure_time"].isNotNull() & parsed["arrival_time"].isNotNull()
     delete = (parsed["action"] == "DELETE") & (parsed["n_fields"] == 2)
     return parsed.filter(parsed["flight_id"].isNotNull() & (full | delete))
 
 
-def well_formed_booking_changes(booking_log: DataFrame) -> DataFrame:
+def well_formed_booking_changes(booking_log: DataFrame, distinct: bool = True) -> DataFrame:
     """Booking lines with 4 fields, action CREATE/DELETE and integer ids."""
-    parsed = parse_booking_log(booking_log)
+    parsed = parse_booking_log(booking_log, distinct)
     return parsed.filter((F.col("n_fields") == 4) & F.col("action").isin(*BOOKING_ACTIONS)
                          & F.col("flight_id").isNotNull() & F.col("passenger_id").isNotNull())

@@ -25,8 +25,12 @@ def _last_by_line(cols: list[str]):
 
 
 def merge_flight_changes(flights: DataFrame, flight_log: DataFrame) -> DataFrame:
-    """Stored flights with the last well-formed change per flight applied."""
-    changes = well_formed_flight_changes(flight_log)
+    """Stored flights with the last well-formed change per flight applied.
+
+    Repeated deliveries are not removed first: the latest line per flight is
+    the same however often a line is seen, so one aggregation does both.
+    """
+    changes = well_formed_flight_changes(flight_log, distinct=False)
     last = changes.groupBy("flight_id").agg(_last_by_line(["action", *FLIGHT_VALUES]).alias("c"))
     kept = flights.join(last.select("flight_id"), "flight_id", "left_anti")
     updated = last.filter(F.col("c.action") != "DELETE").select(
@@ -35,8 +39,12 @@ def merge_flight_changes(flights: DataFrame, flight_log: DataFrame) -> DataFrame
 
 
 def merge_booking_changes(reservations: DataFrame, booking_log: DataFrame) -> DataFrame:
-    """Stored reservations with the last well-formed change per seat applied."""
-    changes = well_formed_booking_changes(booking_log)
+    """Stored reservations with the last well-formed change per seat applied.
+
+    Repeated deliveries are not removed first: the latest line per seat is the
+    same however often a line is seen, so one aggregation does both.
+    """
+    changes = well_formed_booking_changes(booking_log, distinct=False)
     last = changes.groupBy(*PAIR).agg(_last_by_line(["action"]).alias("c"))
     kept = reservations.select(*PAIR).distinct().join(last.select(*PAIR), PAIR, "left_anti")
     held = last.filter(F.col("c.action") == "CREATE").select(*PAIR)

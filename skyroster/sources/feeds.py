@@ -31,9 +31,13 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(FEED_KEY)
 
 
-def split_lines(feed: DataFrame) -> DataFrame:
-    """Distinct non-empty lines with their CSV ``fields`` and ``n_fields``."""
-    lines = distinct_lines(feed).filter(F.length("line") > 0)
+def split_lines(feed: DataFrame, distinct: bool = True) -> DataFrame:
+    """Non-empty lines with their CSV ``fields`` and ``n_fields``.
+
+    With ``distinct=False`` repeated deliveries are kept, for consumers whose
+    result does not change when a line is seen twice (last-change-wins merges).
+    """
+    lines = (distinct_lines(feed) if distinct else feed).filter(F.length("line") > 0)
     return lines.withColumn("fields", csv_fields(F.col("line"))).withColumn("n_fields", F.size("fields"))
 
 
@@ -57,10 +61,10 @@ def parse_aircraft_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def parse_flight_log(feed: DataFrame) -> DataFrame:
+def parse_flight_log(feed: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed flight changes in file and line order (ragged: DELETE has 2 fields)."""
     f = F.col("fields")
-    return split_lines(feed).select(
+    return split_lines(feed, distinct).select(
         "batch_id", "line_no", F.upper(field(f, 1)).alias("action"),
         F.col("n_fields").cast("int").alias("n_fields"),
         parse_long(field(f, 2)).alias("flight_id"),
@@ -71,10 +75,10 @@ def parse_flight_log(feed: DataFrame) -> DataFrame:
     )
 
 
-def parse_booking_log(feed: DataFrame) -> DataFrame:
+def parse_booking_log(feed: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed booking changes in file and line order (the flight comes first)."""
     f = F.col("fields")
-    return split_lines(feed).select(
+    return split_lines(feed, distinct).select(
         "batch_id", "line_no", F.upper(field(f, 1)).alias("action"),
         F.col("n_fields").cast("int").alias("n_fields"),
         parse_long(field(f, 2)).alias("flight_id"), parse_long(field(f, 3)).alias("passenger_id"),
