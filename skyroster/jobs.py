@@ -247,6 +247,11 @@ def passenger_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.passenger_connections(t.reservations, t.flights)
 
 
+def passenger_trip_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.passenger_trip_chains(t.reservations, t.flights)
+
+
 def passenger_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return reports.passenger_double_bookings(t.reservations, t.flights)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyroster.functions.durations import US_PER_HOUR, duration_minutes, elapsed_us, minutes_between, \
     whole_hours_half_even
 from skyroster.operators.audits import seats_booked
-from skyroster.operators.hot_keys import HOT_THRESHOLD, with_next, with_running_counts
+from skyroster.operators.hot_keys import HOT_THRESHOLD, with_next, with_running_counts, with_running_sums
 
 def board_order() -> list[Column]:
     """Departure time (missing times last), then flight id."""
@@ -211,6 +211,48 @@ def passenger_double_bookings(reservations: DataFrame, flights: DataFrame,
             .filter(F.col("overlapping_pairs") > 0))
 
 
+# Longest ground time between two flights of one trip.
+MAX_CONNECTION_MINUTES = 24 * 60
+
+
+def passenger_trip_chains(reservations: DataFrame, flights: DataFrame,
+                          max_connection_minutes: float = MAX_CONNECTION_MINUTES,
+                          hot_threshold: int = HOT_THRESHOLD) -> DataFrame:
+    """Each passenger's booked flights chained into trips.
+
+    Flights are taken in departure order; a flight continues the trip of the
+    one before it when it leaves from the airport where that one landed, at
+    most ``max_connection_minutes`` after it landed and not before.  One row
+    per trip: first flight, origin, destination, legs, first departure, last
+    arrival and total travel minutes.  Flights without both times are left
+    out.  Trip numbers are running counts of trip breaks, so no passenger's
+    flights are gathered in one group (``skyroster.operators.hot_keys``).
+    """
+    legs = flights.filter(F.col("departure_time").isNotNull() & F.col("arrival_time").isNotNull()).select(
+        "flight_id", "source_airport", "destination_airport", "departure_time", "arrival_time")
+    trips = reservations.select("passenger_id", "flight_id").join(legs, "flight_id")
+    order = ["departure_time", "flight_id"]
+    linked = with_next(trips, "passenger_id", order, ["source_airport", "departure_time"], "departure_time",
+                       hot_threshold)
+    gap = minutes_between(F.col("arrival_time"), F.col("next_departure_time"))
+    continues = F.coalesce((F.col("destination_airport") == F.col("next_source_airport")) & (gap >= 0)
+                           & (gap <= F.lit(float(max_connection_minutes))), F.lit(False))
+    marked = linked.withColumn("_break", F.when(continues, 0).otherwise(1))
+    numbered = with_running_sums(marked, "passenger_id", order, {"_upto": F.col("_break")}, "departure_time",
+                                 hot_threshold).withColumn("trip_no", F.col("_upto") - F.col("_break") + 1)
+    first = F.struct(*[F.col(c) for c in order])
+    return (numbered.groupBy("passenger_id", "trip_no").agg(
+        F.min_by("flight_id", first).alias("first_flight_id"),
+        F.min_by("source_airport", first).alias("origin"),
+        F.max_by("destination_airport", first).alias("destination"),
+        F.count(F.lit(1)).alias("legs"),
+        F.min("departure_time").alias("departure_time"),
+        F.max_by("arrival_time", first).alias("arrival_time"))
+        .withColumn("travel_minutes", minutes_between(F.col("departure_time"), F.col("arrival_time")))
+        .select("passenger_id", "first_flight_id", "origin", "destination", "legs", "departure_time",
+                "arrival_time", "travel_minutes"))
+
+
 # Plain SQL statements of the reports, over tables registered under their names.
 
 _SEATS_SQL = "(SELECT flight_id, count(*) AS seats FROM reservations GROUP BY flight_id)"

@@ -1007,3 +1007,31 @@ def booking_activity(d):
 
 def seat_counts(d):
     return list(Counter(f for p, f in merge_booking_changes(d)).items())
+
+
+def passenger_trip_chains(d):
+    fl = {r["flight_id"]: r for r in d.flights if r["departure_time"] is not None and r["arrival_time"] is not None}
+    per = defaultdict(list)
+    for r in d.reservations:
+        if r["flight_id"] in fl:
+            per[r["passenger_id"]].append(fl[r["flight_id"]])
+    out = []
+    for p, legs in per.items():
+        legs.sort(key=lambda r: (r["departure_time"], r["flight_id"]))
+        trip = [legs[0]]
+        for prev, cur in zip(legs, legs[1:]):
+            gap = _minutes(prev["arrival_time"], cur["departure_time"])
+            if prev["destination_airport"] is not None and prev["destination_airport"] == cur["source_airport"] \
+                    and 0 <= gap <= 24 * 60:
+                trip.append(cur)
+            else:
+                out.append(_trip_row(p, trip))
+                trip = [cur]
+        out.append(_trip_row(p, trip))
+    return out
+
+
+def _trip_row(p, trip):
+    return (p, trip[0]["flight_id"], trip[0]["source_airport"], trip[-1]["destination_airport"], len(trip),
+            trip[0]["departure_time"], trip[-1]["arrival_time"],
+            _minutes(trip[0]["departure_time"], trip[-1]["arrival_time"]))

@@ -73,6 +73,7 @@ SIMPLE = {
     "top_routes_by_bookings": M.top_routes_by_bookings,
     "passenger_connections": M.passenger_connections,
     "passenger_double_bookings": M.passenger_double_bookings,
+    "passenger_trip_chains": M.passenger_trip_chains,
     "airport_reachability": M.airport_reachability,
     "merge_flight_changes": M.merge_flight_changes,
     "merge_booking_changes": M.merge_booking_changes,
@@ -191,6 +192,8 @@ def test_hot_passengers_split_by_minute_give_the_same_answers(spark, data_root,
          M.passenger_connections(d))
     same(rows(reports.passenger_double_bookings(t.reservations, t.flights, hot_threshold=50)),
          M.passenger_double_bookings(d))
+    same(rows(reports.passenger_trip_chains(t.reservations, t.flights, hot_threshold=50)),
+         M.passenger_trip_chains(d))
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
