@@ -1,71 +1,21 @@
-"""All-or-nothing replay of a log of files, judged in parallel.
-
-A file is accepted when none of its lines fails against the state left by the
-stored tables, the files accepted before it and its own earlier lines.  Read
-literally that is a loop over files.  Instead, every line of every file is
-judged at once against a *guess* of which files are accepted; the judged
-verdicts become the next guess, until the guess no longer changes.
-
-This is exact.  A file's verdict depends only on the verdicts of earlier
-files, so the true verdicts are the only fixed point, and after ``k`` rounds
-at least the first ``k`` files are right; in practice a few rounds settle
-everything because a rejection only matters to later files touching the same
-keys.  The first guess accepts every file without a line that fails on its
-own (bad shape, bad type, bad value).
-
-Each round is one distributed job whose result - one row per file - is
-checkpointed to the shared checkpoint folder, so lineage never grows with the
-number of rounds and a lost executor only recomputes the current round.
+"""Shared pieces of the all-or-nothing replays.
+
+A file of a feed or log is accepted when none of its lines fails against the
+state left by the stored tables, the files accepted before it and its own
+earlier lines; a rejected file changes nothing.  Every replay reports one
+verdict per file: ``batch_id``, ``accepted``, ``first_bad_line`` (the
+smallest failing line, null when accepted) and ``lines`` (distinct non-empty
+lines).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroster.session import checkpoint_root
-
 VERDICT_COLUMNS = ["batch_id", "accepted", "first_bad_line", "lines"]
 
 
-def verdicts_from(files: DataFrame, failures: DataFrame) -> DataFrame:
-    """One row per file from the file list (batch_id, lines) and failing lines."""
-    first_bad = failures.groupBy("batch_id").agg(F.min("line_no").alias("first_bad_line"))
-    return (files.join(first_bad, "batch_id", "left")
-            .select("batch_id", F.col("first_bad_line").isNull().alias("accepted"),
-                    F.col("first_bad_line").cast("int").alias("first_bad_line"),
-                    F.col("lines").cast("bigint").alias("lines")))
-
-
 def file_list(distinct_lines: DataFrame) -> DataFrame:
     """batch_id and its number of non-empty lines, from distinct feed rows."""
     return distinct_lines.groupBy("batch_id").agg(F.count_if(F.length("line") > 0).alias("lines"))
-
-
-def settle(initial: DataFrame, judge: Callable[[DataFrame], DataFrame], max_rounds: int | None = None) -> DataFrame:
-    """Iterate ``judge`` from the ``initial`` verdicts to its fixed point.
-
-    ``judge`` maps verdicts (used for their ``accepted`` column) to new
-    verdicts.  Without ``max_rounds`` the loop stops only at the fixed point,
-    which the argument above bounds by the number of files.
-    """
-    checkpoint_root(initial.sparkSession)
-    current = initial.select(*VERDICT_COLUMNS).checkpoint()
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        nxt = judge(current).select(*VERDICT_COLUMNS).checkpoint()
-        changed = nxt.alias("n").join(current.alias("c"), "batch_id").filter(
-            F.col("n.accepted") != F.col("c.accepted"))
-        current = nxt
-        if changed.isEmpty():
-            break
-    return current
-
-
-def accepted_flag(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add ``accepted`` (the file's verdict) to every line."""
-    return lines.join(verdicts.select("batch_id", "accepted"), "batch_id", "left").withColumn(
-        "accepted", F.coalesce("accepted", F.lit(False)))

@@ -209,3 +209,19 @@ def test_hot_aircraft_split_by_minute_give_the_same_rotations(spark, data_root,
     same(rows(legs.filter(rotations.continuity_fault()).select(
         "aircraft_id", "flight_id", "prev_destination", "source_airport", "destination_airport", "next_source")),
         M.continuity_violations(d))
+
+
+@pytest.mark.parametrize("feed", ["airport_feed", "aircraft_feed"])
+def test_dimension_load_in_many_blocks(spark, data_root, feed):
+    from pyspark.sql import functions as F
+    from skyroster.plans import dimension_load as D
+    from skyroster.sources.feeds import read_feed
+    from skyroster.sources.tables import read_tables
+    folder = os.path.join(data_root, "odd")
+    t = read_tables(spark, folder)
+    raw = read_feed(spark, folder, feed)
+    if feed == "airport_feed":
+        verdicts = D._verdicts(raw, D._airport_lines(raw), F.col("iata"), t.airports, budget=40)
+    else:
+        verdicts = D._verdicts(raw, D._aircraft_lines(raw), F.col("aircraft_id"), t.aircraft, budget=4)
+    same(rows(verdicts), M.load_dimension(model(data_root, "odd"), feed)[1])
