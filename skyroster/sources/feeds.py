@@ -75,11 +75,14 @@ def parse_flight_log(feed: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
-def parse_booking_log(feed: DataFrame, distinct: bool = True) -> DataFrame:
-    """Typed booking changes in file and line order (the flight comes first)."""
+def parse_booking_log(feed: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed booking changes in file and line order (the flight comes first).
+
+    ``keep`` names extra feed columns to carry along (such as an event time).
+    """
     f = F.col("fields")
     return split_lines(feed, distinct).select(
-        "batch_id", "line_no", F.upper(field(f, 1)).alias("action"),
+        *keep, "batch_id", "line_no", F.upper(field(f, 1)).alias("action"),
         F.col("n_fields").cast("int").alias("n_fields"),
         parse_long(field(f, 2)).alias("flight_id"), parse_long(field(f, 3)).alias("passenger_id"),
         field(f, 4).alias("passenger_name"),

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroster.functions.fields import field
+from skyroster.functions.fields import csv_fields
 from skyroster.plans import booking_replay, flight_replay
-from skyroster.plans.lines import shape_fault
+from skyroster.plans.lines import BOOKING_ACTIONS, shape_fault, well_formed_booking_changes
 from skyroster.plans.merge import PAIR
 from skyroster.plans.ordered import LINE_ORDER
-from skyroster.sources.feeds import parse_booking_log, split_lines
+from skyroster.sources.feeds import parse_booking_log
 from skyroster.sources.tables import Tables
 from skyroster.streaming.sinks import Versions, event_time, feed_stream, run_available
 
@@ -24,19 +24,6 @@ from skyroster.streaming.sinks import Versions, event_time, feed_stream, run_ava
 DEDUPE_WINDOW = "2 days"
 
 
-def _well_formed_bookings(rows: DataFrame) -> DataFrame:
-    parsed = parse_booking_log(rows) if "action" not in rows.columns else rows
-    return parsed.filter((F.col("n_fields") == 4) & F.col("action").isin("CREATE", "DELETE")
-                         & F.col("flight_id").isNotNull() & F.col("passenger_id").isNotNull())
-
-
-def _split_stream(stream: DataFrame) -> DataFrame:
-    """Non-empty streamed lines with CSV fields (no de-duplication)."""
-    from skyroster.functions.fields import csv_fields
-    return (stream.filter(F.length("line") > 0).withColumn("fields", csv_fields(F.col("line")))
-            .withColumn("n_fields", F.size("fields")))
-
-
 def stream_seat_counts(spark: SparkSession, source: str, reservations: DataFrame, state_dir: str,
                        feed: str | None = "booking_log") -> DataFrame:
     """Held seats per flight from the booking log stream, last change per seat winning.
@@ -46,14 +33,8 @@ def stream_seat_counts(spark: SparkSession, source: str, reservations: DataFrame
     versioned seat table.  A repeated line changes nothing, because the
     latest line per seat is the same however often it is seen.
     """
-    lines = _split_stream(feed_stream(spark, source, feed))
-    f = F.col("fields")
-    parsed = lines.select("batch_id", "line_no", F.upper(field(f, 1)).alias("action"), "n_fields",
-                          F.when(field(f, 2).rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(field(f, 2)).try_cast("bigint"))
-                          .alias("flight_id"),
-                          F.when(field(f, 3).rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(field(f, 3)).try_cast("bigint"))
-                          .alias("passenger_id"))
-    last = (_well_formed_bookings(parsed).groupBy(*PAIR)
+    lines = well_formed_booking_changes(feed_stream(spark, source, feed), distinct=False)
+    last = (lines.groupBy(*PAIR)
             .agg(F.max_by("action", F.struct(*LINE_ORDER)).alias("action"),
                  F.max(F.struct(*LINE_ORDER)).alias("at")))
     seats = Versions(spark, f"{state_dir}/seats", "passenger_id long, flight_id long, action string")
@@ -81,12 +62,10 @@ def stream_booking_activity(spark: SparkSession, source: str, state_dir: str,
     streaming aggregation."""
     stream = feed_stream(spark, source, feed).withColumn("event_time", event_time())
     unique = stream.withWatermark("event_time", DEDUPE_WINDOW).dropDuplicatesWithinWatermark(LINE_ORDER)
-    lines = _split_stream(unique)
-    f = F.col("fields")
-    flight = F.when(field(f, 2).rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(field(f, 2)).try_cast("bigint"))
-    passenger = F.when(field(f, 3).rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(field(f, 3)).try_cast("bigint"))
-    action = F.upper(field(f, 1))
-    ok = ((F.col("n_fields") == 4) & action.isin("CREATE", "DELETE") & flight.isNotNull() & passenger.isNotNull())
+    lines = parse_booking_log(unique, distinct=False, keep=("event_time",))
+    action, passenger = F.col("action"), F.col("passenger_id")
+    ok = ((F.col("n_fields") == 4) & action.isin(*BOOKING_ACTIONS) & F.col("flight_id").isNotNull()
+          & passenger.isNotNull())
     counts = lines.groupBy(F.window("event_time", "1 hour")).agg(
         F.count_if(ok & (action == "CREATE")).alias("creates"),
         F.count_if(ok & (action == "DELETE")).alias("deletes"),
@@ -117,7 +96,7 @@ def daily_feed_quality(spark: SparkSession, source: str, state_dir: str,
     for name in feeds:
         stream = feed_stream(spark, source, name).withColumn("event_time", event_time())
         unique = stream.withWatermark("event_time", DEDUPE_WINDOW).dropDuplicatesWithinWatermark(LINE_ORDER)
-        fields = unique.withColumn("fields", F.when(F.length("line") > 0, _csv(F.col("line")))) \
+        fields = unique.withColumn("fields", F.when(F.length("line") > 0, csv_fields(F.col("line")))) \
             .withColumn("n_fields", F.size("fields"))
         bad = F.when(F.length("line") > 0, shape_fault(name).isNotNull()).otherwise(F.lit(False))
         per_file = fields.groupBy("batch_id").agg(
@@ -148,11 +127,6 @@ def daily_feed_quality(spark: SparkSession, source: str, state_dir: str,
     return out
 
 
-def _csv(line):
-    from skyroster.functions.fields import csv_fields
-    return csv_fields(line)
-
-
 class _LogReplayer:
     """Lands streamed log lines and re-judges files from the earliest new batch."""
 
