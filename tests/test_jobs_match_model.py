@@ -225,3 +225,13 @@ def test_dimension_load_in_many_blocks(spark, data_root, feed):
     else:
         verdicts = D._verdicts(raw, D._aircraft_lines(raw), F.col("aircraft_id"), t.aircraft, budget=4)
     same(rows(verdicts), M.load_dimension(model(data_root, "odd"), feed)[1])
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_batch_daily_feed_quality(spark, data_root, dataset):
+    from skyroster import schema
+    from skyroster.plans.deliveries import daily_feed_quality
+    from skyroster.sources.feeds import read_feed
+    folder = os.path.join(data_root, dataset)
+    feeds = {name: read_feed(spark, folder, name) for name in schema.FEEDS}
+    same(rows(daily_feed_quality(feeds)), M.daily_feed_quality(model(data_root, dataset)))
