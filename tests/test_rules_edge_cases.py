@@ -186,3 +186,11 @@ def test_report_rounding_and_formatting(spark):
                      "    Alpha -> Beta (U9: Nine)"]
     with pytest.raises(KeyError, match="99"):
         jobs.passenger_itinerary(spark, folder, passenger_id=99)
+
+
+def test_a_file_of_empty_lines_is_accepted_with_no_lines(spark):
+    folder = make_tables(flight_files=[[""], ["DELETE,1"]], booking_files=[["", ""]], airport_files=[[""]])
+    assert [tuple(r) for r in jobs.flight_log_verdicts(spark, folder).orderBy("batch_id").collect()] == [
+        (1, True, None, 0), (2, True, None, 1)]
+    assert [tuple(r) for r in jobs.booking_log_verdicts(spark, folder).collect()] == [(1, True, None, 0)]
+    assert [tuple(r) for r in jobs.airport_feed_verdicts(spark, folder).collect()] == [(1, True, None, 0)]
