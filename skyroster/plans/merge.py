@@ -130,11 +130,12 @@ def full_flight_requests(reservations: DataFrame, booking_log: DataFrame, flight
                          aircraft: DataFrame) -> DataFrame:
     """CREATE lines made when the flight is already full in the merged state."""
     lines = sum_before(_seat_lines(reservations, booking_log), ["flight_id"], F.col("delta"), "logged")
-    stored = seats_booked(reservations, "stored_seats")
+    # One row per flight with a known capacity: the capacity and stored bookings.
+    info = (flight_capacity(flights, aircraft).filter(F.col("capacity").isNotNull())
+            .join(seats_booked(reservations, "stored_seats"), "flight_id", "left"))
     taken = F.coalesce("stored_seats", F.lit(0)) + F.col("logged")
     return (lines.filter(F.col("action") == "CREATE")
-            .join(stored, "flight_id", "left")
-            .join(flight_capacity(flights, aircraft).filter(F.col("capacity").isNotNull()), "flight_id")
+            .join(info, "flight_id")
             .withColumn("seats_taken", taken.cast("bigint"))
             .filter((F.col("seats_taken") > 0) & (F.col("seats_taken") >= F.col("capacity")))
             .select("batch_id", "line_no", "flight_id", "seats_taken", "capacity"))
