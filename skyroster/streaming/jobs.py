@@ -88,43 +88,44 @@ def daily_feed_quality(spark: SparkSession, source: str, state_dir: str,
                        ) -> DataFrame:
     """Per feed and landing day: files, non-empty lines, empty lines, malformed lines.
 
-    Per-file statistics are a streaming aggregation over de-duplicated lines;
-    each micro-batch upserts the changed files into a versioned file table,
-    which is summarised per day at the end.
+    The feeds are read as one union of streams.  Per-file statistics are a
+    streaming aggregation over de-duplicated lines; each micro-batch upserts
+    the changed files into a versioned file table, which is summarised per
+    day at the end.
     """
-    results = []
+    parts = []
     for name in feeds:
         stream = feed_stream(spark, source, name).withColumn("event_time", event_time())
         unique = stream.withWatermark("event_time", DEDUPE_WINDOW).dropDuplicatesWithinWatermark(LINE_ORDER)
         fields = unique.withColumn("fields", F.when(F.length("line") > 0, csv_fields(F.col("line")))) \
             .withColumn("n_fields", F.size("fields"))
         bad = F.when(F.length("line") > 0, shape_fault(name).isNotNull()).otherwise(F.lit(False))
-        per_file = fields.groupBy("batch_id").agg(
-            F.min("received_at").alias("landed"), F.count_if(F.length("line") > 0).alias("lines"),
-            F.count_if(F.length("line") == 0).alias("empty_lines"), F.count_if(bad).alias("malformed"))
-        table = Versions(spark, f"{state_dir}/{name}/files",
-                         "batch_id long, landed timestamp_ntz, lines long, empty_lines long, malformed long")
-
-        def upsert(changed: DataFrame, epoch: int, table=table) -> None:
-            current = table.latest()
-            merged = changed if current is None else current.join(changed.select("batch_id"), "batch_id",
-                                                                  "left_anti").unionByName(changed)
-            table.write(merged, epoch)
-
-        run_available(per_file.writeStream.outputMode("update").foreachBatch(upsert),
-                      f"{state_dir}/{name}/checkpoint")
-        files = table.latest()
-        if files is None:
-            continue
-        results.append(files.groupBy(F.to_date("landed").alias("day")).agg(
-            F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
-            F.sum("empty_lines").cast("bigint").alias("empty_lines"),
-            F.sum("malformed").cast("bigint").alias("malformed")).select(
-            F.lit(name).alias("feed"), "day", "files", "lines", "empty_lines", "malformed"))
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
-    return out
+        parts.append(fields.select(F.lit(name).alias("feed"), "batch_id", "received_at", "line",
+                                   bad.alias("bad")))
+    lines = parts[0]
+    for part in parts[1:]:
+        lines = lines.unionByName(part)
+    per_file = lines.groupBy("feed", "batch_id").agg(
+        F.min("received_at").alias("landed"), F.count_if(F.length("line") > 0).alias("lines"),
+        F.count_if(F.length("line") == 0).alias("empty_lines"), F.count_if("bad").alias("malformed"))
+    table = Versions(spark, f"{state_dir}/files",
+                     "feed string, batch_id long, landed timestamp_ntz, lines long, empty_lines long, malformed long")
+
+    def upsert(changed: DataFrame, epoch: int) -> None:
+        current = table.latest()
+        merged = changed if current is None else current.join(changed.select("feed", "batch_id"),
+                                                              ["feed", "batch_id"], "left_anti").unionByName(changed)
+        table.write(merged, epoch)
+
+    run_available(per_file.writeStream.outputMode("update").foreachBatch(upsert), f"{state_dir}/checkpoint")
+    files = table.latest()
+    if files is None:
+        return spark.createDataFrame([], "feed string, day date, files long, lines long, empty_lines long, "
+                                         "malformed long")
+    return files.groupBy("feed", F.to_date("landed").alias("day")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("empty_lines").cast("bigint").alias("empty_lines"),
+        F.sum("malformed").cast("bigint").alias("malformed"))
 
 
 class _LogReplayer:
