@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroster.llm import sharding, url_filters
+from skyroster.llm import exact_duplicates, sharding, token_files, url_filters, web_archives
+from skyroster.session import new_output_dir
 
 # Host, start of the path, verdict.
 PAGE_RULES = """
@@ -16,6 +19,8 @@ PAGE_RULES = """
            ('com', '/de/', 'block') AS rules(host, path, verdict)
 """
 SHARDS = 16
+TOKEN_FILE_VOCABULARY = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
+END_ID = 1
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +44,23 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(documents, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which of the documents with the same text stays."""
+    copies = exact_duplicates.resolve_copies(_table(spark, tables_dir, "documents"))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    manifest = web_archives.write_archives(_table(spark, tables_dir, "pages"), new_output_dir(spark, "archives"))
+    records = web_archives.read_archives(manifest, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token ids and list each document's place and checksum read back from the files."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], TOKEN_FILE_VOCABULARY)
+    manifest = token_files.write_token_files(_table(spark, tables_dir, "documents"), new_output_dir(spark, "tokens"), vocabulary, END_ID)
+    return token_files.read_token_checksums(manifest).withColumnRenamed("key", "doc_id")
