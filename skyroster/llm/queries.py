@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroster.llm import exact_duplicates, sharding, token_files, url_filters, web_archives
+from skyroster.llm import exact_duplicates, near_duplicates, sharding, token_files, url_filters, web_archives
 from skyroster.session import new_output_dir
 
 # Host, start of the path, verdict.
@@ -64,3 +64,8 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], TOKEN_FILE_VOCABULARY)
     manifest = token_files.write_token_files(_table(spark, tables_dir, "documents"), new_output_dir(spark, "tokens"), vocabulary, END_ID)
     return token_files.read_token_checksums(manifest).withColumnRenamed("key", "doc_id")
+
+
+def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its group of near copies and whether it is the one that stays."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
