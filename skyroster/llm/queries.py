@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroster.llm import exact_duplicates, near_duplicates, sharding, token_files, url_filters, web_archives
+from skyroster.llm import exact_duplicates, language_id, near_duplicates, sharding, token_files, url_filters, web_archives
 from skyroster.session import new_output_dir
 
 # Host, start of the path, verdict.
@@ -69,3 +69,15 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its group of near copies and whether it is the one that stays."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    documents = _table(spark, tables_dir, "documents").withColumn("held_out", held_out())
+    model = language_id.train(documents.where("NOT held_out").select("doc_id", "text", "lang"))
+    return language_id.identify(documents.select("doc_id", "text", "held_out"), model).drop("text")
+
+
+def held_out() -> Column:
+    """Whether a document is left out of training, so that predictions can be measured on it."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(3)) == 1
