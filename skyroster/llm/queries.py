@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroster.llm import exact_duplicates, language_id, near_duplicates, sharding, token_files, url_filters, web_archives
+from skyroster.llm import exact_duplicates, language_id, near_duplicates, secret_scan, sharding, token_files, url_filters, web_archives
 from skyroster.session import new_output_dir
 
 # Host, start of the path, verdict.
@@ -81,3 +81,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def held_out() -> Column:
     """Whether a document is left out of training, so that predictions can be measured on it."""
     return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(3)) == 1
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places of secrets in every document, with a digest of those that plain patterns find."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.PLAIN_KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in secret_scan.PLAIN_KINDS], F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
