@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroster.llm import exact_duplicates, language_id, near_duplicates, secret_scan, sharding, token_files, url_filters, web_archives
+from skyroster.llm import decontamination, exact_duplicates, language_id, near_duplicates, secret_scan, sharding, token_files, url_filters, web_archives
 from skyroster.session import new_output_dir
 
 # Host, start of the path, verdict.
@@ -92,3 +92,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in secret_scan.PLAIN_KINDS], F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document holds, copied or slightly edited."""
+    leaks = decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "edits", "similarity")
