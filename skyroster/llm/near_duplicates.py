@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyroster.llm.components import connected_components
 from skyroster.llm.shingles import shingle_arrays, shingle_sets
-from skyroster.llm.words import spread
+from skyroster.llm.words import slices, spread
 from skyroster.session import new_output_dir
 
 SIMILARITY = 75  # percent of the union that the intersection must reach
@@ -50,7 +50,7 @@ def _set_id(hashes: np.ndarray) -> bytes:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         sizes, ids, signs = [], [], []
         for hashes in shingle_sets(batch["text"]):
             sizes.append(len(hashes))

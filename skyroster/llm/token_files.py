@@ -7,6 +7,7 @@ index parts.  Files hold whole documents, in the order of the corpus.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -20,10 +21,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from skyroster.llm import files, token_blocks
-from skyroster.llm.words import split_words
+from skyroster.llm.words import slices, split_words
 
 FILE_TOKENS = 1 << 27  # a file is closed once it holds this many tokens
-TEXT_BYTES = 1 << 25  # texts encoded together
+TEXT_BYTES = 1 << 24  # of texts encoded together
 MANIFEST = "path string, partition int, file_no int, documents long, tokens long"
 # Words of these letters alone pass the tokenizer's own normalisation and splitting as they are.
 PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
@@ -34,16 +35,23 @@ FOOTER = struct.Struct("<QQ")
 class WordEncoder:
     """Encodes texts exactly as the tokenizer does, but each distinct word once.
 
-    It fits tokenizers that lower-case, never join characters across white space,
-    and split letters from punctuation.
+    It fits byte-pair tokenizers that lower-case, mark the last token of each word,
+    never join characters across white space, and split letters from punctuation.
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.full = Tokenizer.from_file(tokenizer_file)
         self.bare = Tokenizer(self.full.model)
-        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ])
+        vocabulary = self.full.get_vocab()
+        self.last_of_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last_of_word[[i for token, i in vocabulary.items() if token.endswith(self.full.model.end_of_word_suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start (one entry more than texts)."""
@@ -60,23 +68,37 @@ class WordEncoder:
         stems = pc.if_else(latin, pc.utf8_rtrim(lowered, characters=".,;:!?"), lowered)
         marks = pc.if_else(latin, pc.replace_substring_regex(lowered, "^[^.,;:!?]+", ""), "")
         parts = pa.concat_arrays([stems, marks]).dictionary_encode()
-        plain = pc.match_substring_regex(parts.dictionary, PLAIN_WORD).to_numpy(zero_copy_only=False)
-        pieces = np.empty(len(plain), object)
-        for fits, tokenizer in ((plain, self.bare), (~plain, self.full)):
-            found = tokenizer.encode_batch_fast(parts.dictionary.filter(pa.array(fits)).to_pylist(), add_special_tokens=False)
-            pieces[fits] = [x.ids for x in found]
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.fromiter((i for x in pieces for i in x), np.uint32, int(lengths.sum()))
-        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
-        ids, ends = take_runs(flat, np.concatenate([[0], np.cumsum(lengths)]), in_turn)
+        plain = pc.match_substring_regex(parts.dictionary, PLAIN_WORD)
+        runs = (self._plain_words(parts.dictionary.filter(plain)), self._other_words(parts.dictionary.filter(pc.invert(plain))))
+
+        # Both kinds go into one list, in which part i is entry place[i].
+        plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(plain, np.cumsum(plain) - 1, plain.sum() + np.cumsum(~plain) - 1)
+        ids = np.concatenate([run[0] for run in runs])
+        starts = np.concatenate([[0], np.cumsum(np.concatenate([run[1] for run in runs]))])
+        stem_and_marks = place[parts.indices.to_numpy()].reshape(2, -1).T.ravel()
+        ids, ends = take_runs(ids, starts, stem_and_marks)
         return ids, ends[::2]
 
+    def _plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and each word's number of ids; words are encoded many at a time."""
+        texts = [" ".join(words[at : at + 4096].to_pylist()) for at in range(0, len(words), 4096)]
+        found = self.bare.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(x.ids, np.uint32) for x in found]])
+        return ids, np.diff(np.flatnonzero(self.last_of_word[ids]), prepend=-1)
+
+    def _other_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.full.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+
 
 def take_runs(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``values[starts[i]:starts[i + 1]]`` of all chosen i, one after the other, and where each starts."""
     lengths = (starts[1:] - starts[:-1])[chosen]
     ends = np.concatenate([[0], np.cumsum(lengths)])
-    source = np.arange(ends[-1]) + np.repeat(starts[chosen] - ends[:-1], lengths)
+    source = np.repeat((starts[chosen] - ends[:-1]).astype(np.int32), lengths)
+    source += np.arange(ends[-1], dtype=np.int32)
     return values[source], ends
 
 
@@ -130,11 +152,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, written = WordEncoder(tokenizer_file), None, []
-        for keys, texts in _bundles(batches):
+        for batch in (part for whole in batches for part in slices(whole, limit=TEXT_BYTES)):
             writer = writer or _Writer(folder)
-            ids, starts = encoder.encode(texts)
-            ends = starts[1:]
-            writer.add(keys, np.insert(ids, ends, end_id), np.diff(starts) + 1)
+            ids, starts = encoder.encode(batch["text"])
+            writer.add(batch["key"], np.insert(ids, starts[1:], end_id), np.diff(starts) + 1)
             if writer.tokens >= FILE_TOKENS:
                 writer.close()
                 written, writer = [*written, writer], None
@@ -153,20 +174,6 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Keys and texts of several batches together, so that common words are encoded less often."""
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= TEXT_BYTES:
-            yield tuple(pa.concat_arrays([b.column(i) for b in held]) for i in (0, 1))
-            held, size = [], 0
-    if sum(b.num_rows for b in held):
-        yield tuple(pa.concat_arrays([b.column(i) for b in held]) for i in (0, 1))
-
-
 def read_file(path: str) -> Iterator[tuple[object, int, np.ndarray]]:
     """Key, place of the first token in the file, and ids of each document of one file, block by block."""
     with files.open_to_read(path) as source:
