@@ -1,8 +1,8 @@
 """Near-duplicate documents by HyperMinHash.
 
 A text's shingle hashes are dealt into registers.  A register keeps its smallest
-hash in 16 bits: the number of leading zeros and the bits after them.  Runs of
-registers are bands; texts that share a band are candidates, the share of equal
+hash in 16 bits: the number of leading zeros and the bits after them.  Registers that
+got none take over another's.  Runs of registers are bands; texts that share a band are candidates, the share of equal
 registers, corrected for chance collisions, drops the unlikely ones, and the full
 shingle sets decide.
 """
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ BANDS = 48
 BAND_REGISTERS = 5  # at 75 % similarity, 48 bands of 5 miss 2 pairs in a million
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
-EMPTY = 0xFFFF
+# In which order an empty register asks the others for their value.
+TURNS = np.random.default_rng(0).permuted(np.tile(np.arange(REGISTERS, dtype=np.uint8), (REGISTERS, 1)), axis=1)
+BLOCK_SHINGLES = 1 << 15  # of all documents of a block, on average
 MARGIN = 5.0  # standard errors that an estimate may fall short of the similarity
 SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("registers", pa.binary())])
 
@@ -39,8 +42,12 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     least = values[first]
     zeros = (32 - np.frexp(least.astype(np.float64))[1]).astype(np.uint64)
     after_leading_one = (least << (zeros + np.uint64(1))) & np.uint64(0xFFFFFFFF)
-    found = np.full(REGISTERS, EMPTY, "<u2")
-    found[places[first].astype(np.intp)] = (zeros << np.uint64(MANTISSA_BITS)) | (after_leading_one >> np.uint64(32 - MANTISSA_BITS))
+    found = np.zeros(REGISTERS, "<u2")
+    filled = places[first].astype(np.intp)
+    found[filled] = (zeros << np.uint64(MANTISSA_BITS)) | (after_leading_one >> np.uint64(32 - MANTISSA_BITS))
+    empty = np.setdiff1d(np.arange(REGISTERS), filled, assume_unique=True)
+    if len(filled):
+        found[empty] = found[filled[TURNS[np.ix_(empty, filled)].argmin(axis=1)]]
     return found
 
 
@@ -59,15 +66,48 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(signs, pa.binary())], schema=SIGNATURE)
 
 
-def _estimate(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether two texts may reach the similarity, judged by their registers."""
-    one, other = (np.frombuffer(b"".join(side.to_pylist()), "<u2").reshape(-1, REGISTERS) for side in (left, right))
-    filled = np.maximum(((one != EMPTY) | (other != EMPTY)).sum(axis=1), 1)
-    equal = ((one == other) & (one != EMPTY)).sum(axis=1)
+def _as_registers(signs: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signs.to_pylist()), "<u2").reshape(-1, REGISTERS)
+
+
+def _likely_pair(left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array) -> pa.Array:
+    """Whether texts may reach the similarity, judged by their share of equal registers and their set sizes."""
     chance = 2.0**-MANTISSA_BITS / 3  # that different minima agree in both zeros and mantissa
-    jaccard = (equal / filled - chance) / (1 - chance)
+    jaccard = ((_as_registers(left) == _as_registers(right)).mean(axis=1) - chance) / (1 - chance)
+    sizes = np.stack([left_size.to_numpy(), right_size.to_numpy()])
     wanted = SIMILARITY / 100
-    return pa.array(jaccard >= wanted - MARGIN * np.sqrt(wanted * (1 - wanted) / filled))
+    independent = np.minimum(sizes.max(axis=0), REGISTERS) / 2  # registers that took over a value repeat others
+    return pa.array((sizes.min(axis=0) >= wanted * sizes.max(axis=0)) & (jaccard >= wanted - MARGIN * np.sqrt(wanted * (1 - wanted) / independent)))
+
+
+def _alike_in_blocks(left: pa.Array, right: pa.Array) -> pa.Array:
+    """For every two blocks of documents, the pairs across them that are alike but in different components."""
+    found = []
+    for row in range(len(left)):
+        (docs, components, sizes, owners, shingles), (others, their_components, their_sizes, their_owners, theirs) = map(_block, (left[row], right[row]))
+        shared = np.intersect1d(shingles, theirs)
+        counts = _incidence(owners, shingles, shared, len(docs)) @ _incidence(their_owners, theirs, shared, len(others)).T
+        alike = 100 * counts >= SIMILARITY * (sizes[:, None] + their_sizes[None, :] - counts)
+        rows, columns = np.nonzero(alike & (components[:, None] != their_components[None, :]))
+        found.append([{"a": max(a, b), "b": min(a, b)} for a, b in zip(docs[rows].tolist(), others[columns].tolist(), strict=True)])
+    return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+
+def _block(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    documents = block.values
+    sets = documents.field("shingles")
+    sizes = pc.list_value_length(sets).to_numpy()
+    return documents.field("doc").to_numpy(), documents.field("component").to_numpy(), sizes, np.repeat(np.arange(len(sizes)), sizes), sets.flatten().to_numpy()
+
+
+def _incidence(owners: np.ndarray, shingles: np.ndarray, shared: np.ndarray, documents: int) -> np.ndarray:
+    """Which document holds which of the shared shingles."""
+    held = np.zeros((documents, len(shared)), np.float32)
+    if len(shared):
+        place = np.minimum(np.searchsorted(shared, shingles), len(shared) - 1)
+        known = shared[place] == shingles
+        held[owners[known], place[known]] = 1
+    return held
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -86,14 +126,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # Documents with equal sets are one class, and its smallest doc_id stands for it.
     classes = _stored(
-        signatures.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.any_value("registers").alias("registers")), "classes"
+        signatures.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.any_value("registers").alias("registers"), F.any_value("n_shingles").alias("size")), "classes"
     )
     shared = _stored(_shared_bands(classes.dropna()), "bands")
 
     # First every member of a band is compared with the band's smallest document ...
-    links = _stored(_linked(shared.where("doc != hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct(), classes, texts), "links")
+    links = _stored(_linked(_like_their_hub(shared, classes), texts), "links")
     # ... then members that are still apart are compared with each other.
-    links = links.union(_linked(_still_apart(shared, connected_components(links)), classes, texts))
+    links = links.union(_linked(_still_apart(shared, connected_components(links), texts), texts))
     components = connected_components(links)
 
     named = classes.select("set_id", "doc").join(components, F.col("doc") == F.col("node"), "left")
@@ -109,35 +149,57 @@ def _shared_bands(classes: DataFrame) -> DataFrame:
     width = 2 * BAND_REGISTERS
     content = F.expr(f"substring(registers, band * {width} + 1, {width})")
     bands = classes.select("doc", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    bands = bands.where(content != F.lit(b"\xff" * width)).select("doc", F.xxhash64("band", content).alias("key"))
+    bands = bands.select("doc", F.xxhash64("band", content).alias("key"))
     hubs = bands.groupBy("key").agg(F.min("doc").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     return bands.join(hubs, "key").select("key", "doc", "hub")
 
 
-def _still_apart(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs in one band but in different components, without those already compared with their hub."""
-    placed = shared.join(components, F.col("doc") == F.col("node"), "left").select("key", "doc", "hub", F.coalesce("component", "doc").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = placed.where("doc != hub").join(mixed, "key")
-    left, right = (rest.select("key", F.col("doc").alias(side), F.col("component").alias(f"component_{side}")) for side in "ab")
-    return left.join(right, "key").where("a > b AND component_a != component_b").select("a", "b").distinct()
+def _like_their_hub(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Likely pairs of a document and the hub of one of its bands."""
+    pairs = shared.where("doc != hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(classes.select(F.col("doc").alias(side), F.col("registers").alias(f"registers_{side}"), F.col("size").alias(f"size_{side}")), side)
+    return pairs.where(F.arrow_udf(_likely_pair, "boolean")("registers_a", "registers_b", "size_a", "size_b")).select("a", "b")
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    signs = {side: classes.select(F.col("doc").alias(side), F.col("registers").alias(f"registers_{side}")) for side in "ab"}
-    likely = pairs.join(signs["a"], "a").join(signs["b"], "b").where(F.arrow_udf(_estimate, "boolean")("registers_a", "registers_b"))
-    likely = _stored(likely.select("a", "b"), "pairs")
+def _still_apart(shared: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs in one band but in different components that are alike by 32-bit shingle hashes.
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingles = F.arrow_udf(shingle_arrays, "array<long>")("text").alias("shingles")
-    sets = _stored(texts.join(wanted, "doc_id", "leftsemi").select("doc_id", shingles), "sets")
-    sides = {side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab"}
+    Members of such a band are packed into blocks of bounded size, and tasks compare two
+    blocks at a time, so pairs that are not alike never become rows.
+    """
+    placed = shared.join(components, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    placed = _stored(placed.join(mixed, "key"), "mixed")
+    sets = _shingle_sets(texts, placed.select("doc")).select("doc", F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")).alias("shingles"))
+    members = placed.join(sets, "doc")
+    sizes = placed.join(sets.select("doc", F.size("shingles").alias("size")), "doc")
+    blocks = sizes.groupBy("key").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    packed = members.join(blocks, "key").groupBy("key", F.pmod(F.xxhash64("doc"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("doc", "component", "shingles")).alias("documents")
+    )
+    left, right = (packed.select("key", F.col("block").alias(f"block_{side}"), F.col("documents").alias(side)) for side in "ab")
+    alike = F.arrow_udf(_alike_in_blocks, "array<struct<a: long, b: long>>")("a", "b")
+    return left.join(right, "key").where("block_a <= block_b").select(F.explode(alike).alias("pair")).select("pair.*").distinct()
+
+
+def _linked(likely: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
+    likely = _stored(likely, "pairs")
+    sets = _shingle_sets(texts, likely.select(F.explode(F.array("a", "b")).alias("doc")))
+    sides = {side: sets.select(F.col("doc").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab"}
     both = F.size(F.array_intersect("set_a", "set_b"))
     enough = 100 * both >= SIMILARITY * (F.size("set_a") + F.size("set_b") - both)
     return likely.join(sides["a"], "a").join(sides["b"], "b").where(enough).select("a", "b").distinct()
 
 
+def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the wanted documents (column doc), each computed once."""
+    shingles = F.arrow_udf(shingle_arrays, "array<long>")("text").alias("shingles")
+    rows = texts.withColumnRenamed("doc_id", "doc").join(wanted.distinct(), "doc", "leftsemi")
+    return _stored(rows.select("doc", shingles), "sets")
+
+
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to shared storage once and read back."""
     folder = new_output_dir(rows.sparkSession, name)
