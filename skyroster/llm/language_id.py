@@ -134,11 +134,12 @@ def _machine(sample: DataFrame, column: str, first: str, second: str) -> Machine
     return Machine(first, second, fitted.coefficients.toArray().astype(np.float32), float(fitted.intercept))
 
 
-def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``documents`` with the columns lang_pred and score, from the text alone.
+def identify(documents: DataFrame, model: LanguageModel, text: str = "text", keep: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``documents`` with the predicted language and its score, from the text alone.
 
-    Null texts, texts without a letter, and all texts when the model has learned no
-    language, are ``und`` with score 0.  Columns of these names are replaced.
+    ``keep`` names the two new columns; columns of these names are replaced.  Null
+    texts, texts without a letter, and all texts when the model has learned no
+    language, are ``und`` with score 0.
     """
 
     def predict(texts: pa.Array) -> pa.Array:
@@ -151,5 +152,5 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     predicted = F.arrow_udf(predict, "lang_pred string, score double")(text)
-    rows = documents.drop("lang_pred", "score").withColumn("__language", predicted)
-    return rows.select("*", "__language.*").drop("__language")
+    rows = documents.drop(*keep).withColumn("__language", predicted)
+    return rows.withColumns({keep[0]: F.col("__language.lang_pred"), keep[1]: F.col("__language.score")}).drop("__language")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroster.llm import decontamination, exact_duplicates, language_id, near_duplicates, secret_scan, sharding, token_files, url_filters, web_archives
+from skyroster.llm import decontamination, exact_duplicates, language_id, near_duplicates, secret_scan, segmentations, sharding, token_files, url_filters, web_archives
 from skyroster.session import new_output_dir
 
 # Host, start of the path, verdict.
@@ -21,6 +21,7 @@ PAGE_RULES = """
 SHARDS = 16
 TOKEN_FILE_VOCABULARY = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 END_ID = 1
+PIECE_MODEL = "piece_bpe_32k.model"  # in the same folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +99,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that each document holds, copied or slightly edited."""
     leaks = decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return leaks.select("doc_id", "item_id", "edits", "similarity")
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampled segmentations of every document, and whether each gives the text back when decoded."""
+    return segmented(_table(spark, tables_dir, "documents"))
+
+
+def segmented(documents: DataFrame) -> DataFrame:
+    """One row per document and sampled segmentation: doc_id, sample, ids, score, inclusion and lossless."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    sampled = segmentations.add_segmentations(documents.select("doc_id", "text"), model)
+    each = sampled.select("doc_id", "text", F.posexplode("segmentations").alias("sample", "segmentation")).select("*", "segmentation.*")
+    lossless = segmentations.decoded("ids", model) == F.coalesce("text", F.lit(""))
+    return each.select("doc_id", "sample", "ids", "score", "inclusion", lossless.alias("lossless"))
