@@ -26,7 +26,7 @@ from skyroster.llm.token_files import take_runs
 from skyroster.llm.words import slices, spread
 
 SAMPLES = 2  # distinct segmentations of each text
-TEXT_BYTES = 1 << 22  # of texts whose lattices are in memory together
+TEXT_BYTES = 1 << 20  # of texts whose lattices are in memory together
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # no piece reaches from one unit into the next
 LENGTH_BITS, PIECE_BITS = 6, 22  # of an edge: characters of its piece; piece id or code point
