@@ -341,6 +341,18 @@ def airport_feed_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 _feed(spark, tables_dir, "airport_feed"))
 
 
+def airport_feed_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected airport feed files: first failing line and the first rule it breaks."""
+    return dimension_load.airport_feed_rejections(_t(spark, tables_dir).airports,
+                                                  _feed(spark, tables_dir, "airport_feed"))
+
+
+def aircraft_feed_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected aircraft feed files: first failing line and the first rule it breaks."""
+    return dimension_load.aircraft_feed_rejections(_t(spark, tables_dir).aircraft,
+                                                   _feed(spark, tables_dir, "aircraft_feed"))
+
+
 def aircraft_feed_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimension_load.aircraft_feed_verdicts(_t(spark, tables_dir).aircraft,
                                                  _feed(spark, tables_dir, "aircraft_feed"))
@@ -416,9 +428,9 @@ def apply_flight_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def progress_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A progress folder that stays the same for the same job and input folder."""
     import hashlib
-    from skyroster.session import checkpoint_root
+    from skyroster.session import lasting_root
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark).rstrip('/')}/progress/{job}-{digest}"
+    return f"{lasting_root(spark)}/progress/{job}-{digest}"
 
 
 def resume_flight_log(spark: SparkSession, tables_dir: str, progress_dir: str | None = None,

@@ -16,7 +16,7 @@ the held-out flights measure accuracy.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ HOLDOUT_BUCKETS = 5
 
 def demand_features(flights: DataFrame, aircraft: DataFrame, reservations: DataFrame) -> DataFrame:
     """One row per flight with a known aircraft: features and the seats sold."""
-    planes = aircraft.select("aircraft_id", "model", F.coalesce("capacity", F.lit(0)).alias("capacity"))
+    planes = aircraft.select("aircraft_id", "model", "capacity")
     route = flights.groupBy("source_airport", "destination_airport").agg(
         F.count(F.lit(1)).cast("double").alias("route_flights"))
     departures = flights.groupBy("source_airport").agg(F.count(F.lit(1)).cast("double").alias("source_departures"))
@@ -48,7 +48,8 @@ def demand_features(flights: DataFrame, aircraft: DataFrame, reservations: DataF
             .join(seats_booked(reservations, "seats"), "flight_id", "left")
             .select("flight_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATEGORICAL],
                     *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in TRAFFIC],
-                    F.col("capacity").cast("double").alias("capacity"),
+                    F.col("capacity").alias("seat_limit"),
+                    F.coalesce("capacity", F.lit(-1)).cast("double").alias("capacity"),
                     F.coalesce(minutes_between(dep, F.col("arrival_time")), F.lit(0.0)).alias("duration"),
                     F.hour(dep).cast("double").alias("dep_hour"),
                     F.dayofweek(dep).cast("double").alias("dep_weekday"),
@@ -59,25 +60,29 @@ def demand_features(flights: DataFrame, aircraft: DataFrame, reservations: DataF
 
 def demand_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + TRAFFIC + NUMERIC,
+    # Indexes follow frequency, so trees may split them as numbers; as categories
+    # their number would be limited.
+    ranks = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c}_ix + 0 AS {c}_rank" for c in CATEGORICAL)
+                           + " FROM __THIS__")
+    assembler = VectorAssembler(inputCols=[f"{c}_rank" for c in CATEGORICAL] + TRAFFIC + NUMERIC,
                                 outputCol="features")
     # Shallow trees with at least 20 flights per leaf: the signal is weak and
     # deeper trees learn noise.
     model = GBTRegressor(featuresCol="features", labelCol="log_label", maxIter=30, maxDepth=3,
                          minInstancesPerNode=20, seed=7)
-    return Pipeline(stages=[*indexers, assembler, model])
+    return Pipeline(stages=[*indexers, ranks, assembler, model])
 
 
 def seat_demand_forecast(flights: DataFrame, aircraft: DataFrame, reservations: DataFrame) -> DataFrame:
     """Predicted seats for every flight, trained on the flights not held out.
 
-    Columns: flight_id, held_out, seats (actual), predicted_seats (clipped to
-    the range 0..capacity).
+    Columns: flight_id, held_out, seats (actual), predicted_seats (from 0 to the
+    capacity, where that is known).
     """
     data = demand_features(flights, aircraft, reservations).withColumn("log_label", F.log1p("label")).cache()
     model = demand_pipeline().fit(data.filter(~F.col("held_out")))
     scored = model.transform(data)
-    clipped = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.col("capacity"))
+    clipped = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.col("seat_limit"))
     return scored.select("flight_id", "held_out", F.col("label").cast("bigint").alias("seats"),
                          clipped.alias("predicted_seats"))
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyroster.functions.durations import minute_of
+
 # Rows per key above which a key's rows are split by time bucket.
 HOT_THRESHOLD = 1_000_000
 
@@ -35,10 +37,6 @@ def split_by_heat(df: DataFrame, key: str, threshold: int) -> tuple[DataFrame |
     return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
 
-def minute_bucket(ts: Column) -> Column:
-    return F.date_trunc("minute", ts)
-
-
 def _join_on_bucket(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join per-bucket summaries back; rows without a time share the null bucket."""
     summary = summary.withColumnRenamed(key, "_key").withColumnRenamed("_bucket", "_sbucket")
@@ -59,7 +57,7 @@ def with_next(df: DataFrame, key: str, order: list[str], carry: list[str], ts: s
         return out.drop("_next")
 
     cold, hot = split_by_heat(df, key, threshold)
-    bucketed = hot.withColumn("_bucket", minute_bucket(F.col(ts)))
+    bucketed = hot.withColumn("_bucket", minute_of(F.col(ts)))
     local = bucketed.withColumn("_local", F.lead(row).over(Window.partitionBy(key, "_bucket").orderBy(*order)))
     firsts = bucketed.groupBy(key, "_bucket").agg(F.min(row).alias("_first"))
     following = firsts.withColumn("_following", F.lead("_first").over(
@@ -79,7 +77,7 @@ def with_running_sums(df: DataFrame, key: str, order: list, sums: dict[str, Colu
     ``order`` must sort rows with a missing ``ts`` last, as buckets do.
     """
     cold, hot = split_by_heat(df, key, threshold)
-    bucketed = hot.withColumn("_bucket", minute_bucket(F.col(ts)))
+    bucketed = hot.withColumn("_bucket", minute_of(F.col(ts)))
     local_upto = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     totals = bucketed.groupBy(key, "_bucket").agg(*[F.sum(value).alias(f"_t_{name}") for name, value in sums.items()])

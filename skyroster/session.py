@@ -55,11 +55,23 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="skyroster-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for what a later application must find again.
+
+    Spark puts an application's checkpoints into a folder of their own below the
+    configured one; progress and stream state lie next to it.
+    """
+    current = checkpoint_root(spark).rstrip("/")
+    return (spark.conf.get("spark.checkpoint.dir", None) or current.rpartition("/")[0]).rstrip("/")
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")

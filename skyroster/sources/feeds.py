@@ -8,7 +8,7 @@ Empty lines are skipped; a line of spaces is a one-field line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyroster import schema
@@ -22,6 +22,29 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema.FEED).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered text files as feed rows: feed, batch_id, line_no, received_at and line.
+
+    Files lie in ``folder`` as ``feed=<name>/batch_id=<number>/<any name>``, one for each
+    delivered batch.  A carriage return, a line feed or both end a line.  Large files are
+    read by several tasks: lines are numbered within each part, and the parts' line counts
+    give where its numbers start.  ``received_at`` is the file's modification time.  Rows of
+    one feed, without the feed column, are what every feed job takes.
+    """
+    file, part = "_metadata.file_path", "_metadata.file_block_start"
+    lines = spark.read.text(folder).select(
+        F.col("feed").cast("string").alias("feed"), F.col("batch_id").cast("bigint").alias("batch_id"),
+        F.col(file).alias("file"), F.col(part).alias("part"), F.monotonically_increasing_id().alias("position"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("line"))
+    parts = lines.groupBy("file", "part").agg(F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("file", "part", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("file", "part").orderBy("position"))
+    return lines.withColumn("within", within).join(starts, ["file", "part"]).select(
+        "feed", "batch_id", (F.col("before") + F.col("within")).cast("int").alias("line_no"), "received_at", "line")
+
+
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per ``(batch_id, line_no)``; repeated deliveries count once.
 

@@ -1,9 +1,9 @@
 """Streaming jobs: live seat counts, hourly booking activity, feed health and
 continuous all-or-nothing replay of the change logs.
 
-Each job reads its feed as a stream, keeps its state in Spark's state store
-or in versioned tables under ``state_dir`` (both survive restarts), and
-returns the final result over everything read so far.
+Each job reads its feed as a stream and writes what every micro-batch adds to
+versioned tables under ``state_dir``, which survive restarts.  It returns the final
+result over everything read so far, however late or often a file was delivered.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyroster import schema
 from skyroster.functions.fields import csv_fields
 from skyroster.plans import booking_replay, flight_replay
 from skyroster.plans.lines import BOOKING_ACTIONS, shape_fault, well_formed_booking_changes
@@ -18,69 +19,72 @@ from skyroster.plans.merge import PAIR
 from skyroster.plans.ordered import LINE_ORDER
 from skyroster.sources.feeds import parse_booking_log
 from skyroster.sources.tables import Tables
-from skyroster.streaming.sinks import Versions, event_time, feed_stream, run_available
-
-# How long a repeated delivery of a line is remembered for de-duplication.
-DEDUPE_WINDOW = "2 days"
+from skyroster.streaming.sinks import Versions, feed_stream, run_available
 
 
 def stream_seat_counts(spark: SparkSession, source: str, reservations: DataFrame, state_dir: str,
                        feed: str | None = "booking_log") -> DataFrame:
     """Held seats per flight from the booking log stream, last change per seat winning.
 
-    The last well-formed line per seat is a streaming aggregation kept in the
-    state store; each micro-batch's changed seats are upserted into a
-    versioned seat table.  A repeated line changes nothing, because the
-    latest line per seat is the same however often it is seen.
+    Each micro-batch adds its last well-formed line per seat; the latest of all of
+    them decides.  A repeated line changes nothing, as the latest line stays the same.
     """
-    lines = well_formed_booking_changes(feed_stream(spark, source, feed), distinct=False)
-    last = (lines.groupBy(*PAIR)
-            .agg(F.max_by("action", F.struct(*LINE_ORDER)).alias("action"),
-                 F.max(F.struct(*LINE_ORDER)).alias("at")))
-    seats = Versions(spark, f"{state_dir}/seats", "passenger_id long, flight_id long, action string")
-
-    def upsert(changed: DataFrame, epoch: int) -> None:
-        current = seats.latest()
-        changed = changed.select(*PAIR, "action")
-        merged = changed if current is None else current.join(changed.select(*PAIR), PAIR, "left_anti") \
-            .unionByName(changed)
-        seats.write(merged, epoch)
-
-    run_available(last.writeStream.outputMode("update").foreachBatch(upsert), f"{state_dir}/checkpoint")
-    logged = seats.latest()
-    held = reservations.select(*PAIR).distinct()
-    if logged is not None:
-        held = held.join(logged.select(*PAIR), PAIR, "left_anti").unionByName(
-            logged.filter(F.col("action") == "CREATE").select(*PAIR))
+    order = F.struct(*LINE_ORDER)
+    seats = Versions(spark, f"{state_dir}/seats",
+                     "passenger_id long, flight_id long, action string, batch_id long, line_no int")
+
+    def add(rows: DataFrame, epoch: int) -> None:
+        last = well_formed_booking_changes(rows, distinct=False).groupBy(*PAIR).agg(
+            F.max_by("action", order).alias("action"), F.max(order).alias("at"))
+        seats.write(last.select(*PAIR, "action", "at.*"), epoch)
+
+    run_available(feed_stream(spark, source, feed).writeStream.foreachBatch(add), f"{state_dir}/checkpoint")
+    logged = seats.all().groupBy(*PAIR).agg(F.max_by("action", order).alias("action"))
+    held = reservations.select(*PAIR).distinct().join(logged.select(*PAIR), PAIR, "left_anti").unionByName(
+        logged.filter(F.col("action") == "CREATE").select(*PAIR))
     return held.groupBy("flight_id").agg(F.count(F.lit(1)).alias("seats"))
 
 
+class _FirstDeliveries:
+    """Remembers which lines earlier micro-batches brought, for as long as the state is kept."""
+
+    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+        self.seen = Versions(spark, f"{state_dir}/seen", "feed string, batch_id long, line_no int")
+
+    def of(self, rows: DataFrame, epoch: int) -> DataFrame:
+        """The rows of a micro-batch, each line once, without lines already brought."""
+        key = ["feed", *LINE_ORDER]
+        earlier = self.seen.all(before=epoch).join(rows.select("feed", "batch_id").distinct(), ["feed", "batch_id"],
+                                                   "left_semi")
+        fresh = rows.dropDuplicates(key).join(earlier, key, "left_anti").checkpoint()
+        self.seen.write(fresh.select(*key), epoch)
+        return fresh
+
+
 def stream_booking_activity(spark: SparkSession, source: str, state_dir: str,
                             feed: str | None = "booking_log") -> DataFrame:
     """Per clock hour of arrival: well-formed creates and deletes, malformed
-    lines and seat-hold lines of the system passenger, as a windowed
-    streaming aggregation."""
-    stream = feed_stream(spark, source, feed).withColumn("event_time", event_time())
-    unique = stream.withWatermark("event_time", DEDUPE_WINDOW).dropDuplicatesWithinWatermark(LINE_ORDER)
-    lines = parse_booking_log(unique, distinct=False, keep=("event_time",))
+    lines and seat-hold lines of the system passenger.
+
+    Every micro-batch adds its counts per hour, late files to their own hour.
+    """
     action, passenger = F.col("action"), F.col("passenger_id")
     ok = ((F.col("n_fields") == 4) & action.isin(*BOOKING_ACTIONS) & F.col("flight_id").isNotNull()
           & passenger.isNotNull())
-    counts = lines.groupBy(F.window("event_time", "1 hour")).agg(
-        F.count_if(ok & (action == "CREATE")).alias("creates"),
-        F.count_if(ok & (action == "DELETE")).alias("deletes"),
-        F.count_if(~ok).alias("malformed"),
-        F.count_if(ok & (passenger == 500)).alias("hold_lines"))
-    out = Versions(spark, f"{state_dir}/hours",
-                   "window_start timestamp_ntz, creates long, deletes long, malformed long, hold_lines long")
+    counts = {"creates": ok & (action == "CREATE"), "deletes": ok & (action == "DELETE"), "malformed": ~ok,
+              "hold_lines": ok & (passenger == 500)}
+    hours = Versions(spark, f"{state_dir}/hours", "window_start timestamp_ntz, " + ", ".join(f"{c} long" for c in counts))
+    deliveries = _FirstDeliveries(spark, state_dir)
 
-    def publish(df: DataFrame, epoch: int) -> None:
-        out.write(df.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "creates",
-                            "deletes", "malformed", "hold_lines"), epoch)
+    def add(rows: DataFrame, epoch: int) -> None:
+        fresh = deliveries.of(rows.withColumn("feed", F.lit("booking_log")), epoch)
+        lines = parse_booking_log(fresh, distinct=False, keep=("received_at",))
+        per_hour = lines.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
+            *[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        hours.write(per_hour, epoch)
 
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{state_dir}/checkpoint")
-    result = out.latest()
-    return result if result is not None else spark.createDataFrame([], out.ddl)
+    run_available(feed_stream(spark, source, feed).writeStream.foreachBatch(add), f"{state_dir}/checkpoint")
+    return hours.all().groupBy("window_start").agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def daily_feed_quality(spark: SparkSession, source: str, state_dir: str,
@@ -88,60 +92,54 @@ def daily_feed_quality(spark: SparkSession, source: str, state_dir: str,
                        ) -> DataFrame:
     """Per feed and landing day: files, non-empty lines, empty lines, malformed lines.
 
-    The feeds are read as one union of streams.  Per-file statistics are a
-    streaming aggregation over de-duplicated lines; each micro-batch upserts
-    the changed files into a versioned file table, which is summarised per
-    day at the end.
+    The feeds are read as one union of streams.  Every micro-batch adds the
+    statistics of its lines per file; files are summed up per day at the end.
     """
-    parts = []
-    for name in feeds:
-        stream = feed_stream(spark, source, name).withColumn("event_time", event_time())
-        unique = stream.withWatermark("event_time", DEDUPE_WINDOW).dropDuplicatesWithinWatermark(LINE_ORDER)
-        fields = unique.withColumn("fields", F.when(F.length("line") > 0, csv_fields(F.col("line")))) \
+    streams = [feed_stream(spark, source, name).withColumn("feed", F.lit(name)) for name in feeds]
+    lines = streams[0]
+    for stream in streams[1:]:
+        lines = lines.unionByName(stream)
+    counts = ("lines", "empty_lines", "malformed")
+    files = Versions(spark, f"{state_dir}/files", "feed string, batch_id long, landed timestamp_ntz, "
+                     + ", ".join(f"{c} long" for c in counts))
+    deliveries = _FirstDeliveries(spark, state_dir)
+
+    def add(rows: DataFrame, epoch: int) -> None:
+        filled = F.length("line") > 0
+        fields = deliveries.of(rows, epoch).withColumn("fields", F.when(filled, csv_fields(F.col("line")))) \
             .withColumn("n_fields", F.size("fields"))
-        bad = F.when(F.length("line") > 0, shape_fault(name).isNotNull()).otherwise(F.lit(False))
-        parts.append(fields.select(F.lit(name).alias("feed"), "batch_id", "received_at", "line",
-                                   bad.alias("bad")))
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
-    per_file = lines.groupBy("feed", "batch_id").agg(
-        F.min("received_at").alias("landed"), F.count_if(F.length("line") > 0).alias("lines"),
-        F.count_if(F.length("line") == 0).alias("empty_lines"), F.count_if("bad").alias("malformed"))
-    table = Versions(spark, f"{state_dir}/files",
-                     "feed string, batch_id long, landed timestamp_ntz, lines long, empty_lines long, malformed long")
-
-    def upsert(changed: DataFrame, epoch: int) -> None:
-        current = table.latest()
-        merged = changed if current is None else current.join(changed.select("feed", "batch_id"),
-                                                              ["feed", "batch_id"], "left_anti").unionByName(changed)
-        table.write(merged, epoch)
-
-    run_available(per_file.writeStream.outputMode("update").foreachBatch(upsert), f"{state_dir}/checkpoint")
-    files = table.latest()
-    if files is None:
-        return spark.createDataFrame([], "feed string, day date, files long, lines long, empty_lines long, "
-                                         "malformed long")
-    return files.groupBy("feed", F.to_date("landed").alias("day")).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("empty_lines").cast("bigint").alias("empty_lines"),
-        F.sum("malformed").cast("bigint").alias("malformed"))
+        bad = F.lit(False)
+        for name in feeds:
+            bad = F.when(filled & (F.col("feed") == name), shape_fault(name).isNotNull()).otherwise(bad)
+        files.write(fields.withColumn("bad", bad).groupBy("feed", "batch_id").agg(
+            F.min("received_at").alias("landed"), F.count_if(filled).alias("lines"),
+            F.count_if(~filled).alias("empty_lines"), F.count_if("bad").alias("malformed")), epoch)
+
+    run_available(lines.writeStream.foreachBatch(add), f"{state_dir}/checkpoint")
+    per_file = files.all().groupBy("feed", "batch_id").agg(
+        F.min("landed").alias("landed"), *[F.sum(c).alias(c) for c in counts])
+    return per_file.groupBy("feed", F.to_date("landed").alias("day")).agg(
+        F.count(F.lit(1)).alias("files"), *[F.sum(c).cast("bigint").alias(c) for c in counts])
 
 
 class _LogReplayer:
     """Lands streamed log lines and re-judges files from the earliest new batch."""
 
     def __init__(self, spark: SparkSession, state_dir: str, replay) -> None:
-        from skyroster import schema
         self.spark = spark
         self.landed = Versions(spark, f"{state_dir}/landed", schema.FEED.simpleString()[7:-1].replace(":", " "))
         self.verdicts = Versions(spark, f"{state_dir}/verdicts",
                                  "batch_id long, accepted boolean, first_bad_line int, lines long")
         self.replay = replay
 
-    def all_lines(self) -> DataFrame | None:
+    def all_lines(self) -> DataFrame:
         return self.landed.all()
 
+    def decided(self) -> DataFrame:
+        """The verdicts so far; none before the first file."""
+        latest = self.verdicts.latest()
+        return self.verdicts.all() if latest is None else latest
+
     def __call__(self, rows: DataFrame, epoch: int) -> None:
         rows = rows.select("batch_id", "line_no", "received_at", "line")
         if rows.isEmpty():
@@ -170,7 +168,7 @@ def stream_booking_log(spark: SparkSession, source: str, tables: Tables, state_d
     replayer = _LogReplayer(spark, state_dir, replay)
     run_available(feed_stream(spark, source, feed, max_files_per_trigger).writeStream.foreachBatch(replayer),
                   f"{state_dir}/checkpoint")
-    verdicts = replayer.verdicts.latest()
+    verdicts = replayer.decided()
     lines = booking_replay._prepare(replayer.all_lines(), tables.reservations, tables.passengers,
                                     tables.flights, tables.aircraft)
     result = booking_replay.BookingReplay(verdicts, lines)
@@ -190,7 +188,7 @@ def stream_flight_log(spark: SparkSession, source: str, tables: Tables, state_di
     replayer = _LogReplayer(spark, state_dir, replay)
     run_available(feed_stream(spark, source, feed, max_files_per_trigger).writeStream.foreachBatch(replayer),
                   f"{state_dir}/checkpoint")
-    verdicts = replayer.verdicts.latest()
+    verdicts = replayer.decided()
     lines = flight_replay._prepare(replayer.all_lines(), tables.flights, tables.airports, tables.aircraft,
                                    tables.reservations)
     result = flight_replay.FlightReplay(verdicts, lines)

@@ -1,77 +1,68 @@
 """Feed streams and versioned outputs written from ``foreachBatch``.
 
-Every micro-batch writes its output to a new folder and then a commit marker
-naming that folder.  A micro-batch that runs again after a failure writes a
-new folder and marker for the same epoch, so outputs are never overwritten;
-readers take the newest committed epoch.
+Every micro-batch writes its output to a new folder, which counts once Spark has
+marked it complete.  A micro-batch that runs again after a failure writes another
+folder for the same epoch, of which readers take one; nothing is overwritten.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyroster import schema
-from skyroster.plans.progress import list_names, path_exists
+from skyroster.plans.progress import is_folder, list_names, path_exists
 
 
 def feed_stream(spark: SparkSession, path: str, feed: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows of a feed.
 
-    ``path`` is a folder where the feed's Parquet files land; with ``feed``,
-    only files named ``<feed>.parquet`` in it are read (one folder holding
-    several tables).
+    ``path`` is a folder where the feed's Parquet files land; with ``feed``, it
+    holds several tables and ``<feed>.parquet`` in it is read, be it one file or a
+    folder of part files.
     """
     reader = spark.readStream.schema(schema.FEED)
-    if feed:
+    if feed and is_folder(spark, f"{path.rstrip('/')}/{feed}.parquet"):
+        path = f"{path.rstrip('/')}/{feed}.parquet"
+    elif feed:
         reader = reader.option("pathGlobFilter", f"{feed}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def event_time(column: str = "received_at"):
-    """A wall-clock column as an event-time timestamp (the session zone is UTC)."""
-    return F.col(column).cast("timestamp")
-
-
 class Versions:
-    """Committed per-epoch outputs under ``folder``."""
+    """Complete outputs of micro-batches under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, ddl: str) -> None:
         self.spark, self.folder, self.ddl = spark, folder.rstrip("/"), ddl
 
-    def write(self, df: DataFrame, epoch: int) -> str:
-        target = f"{self.folder}/data/{epoch:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(target)
-        self.spark.createDataFrame([(epoch, os.path.basename(target))], "epoch long, name string").coalesce(
-            1).write.parquet(f"{self.folder}/commits/{epoch:012d}-{uuid.uuid4().hex[:8]}")
-        return target
-
-    def _commits(self) -> list[tuple[int, str]]:
-        out = []
-        for name in list_names(self.spark, f"{self.folder}/commits"):
-            marker = f"{self.folder}/commits/{name}"
-            if path_exists(self.spark, f"{marker}/_SUCCESS"):
-                row = self.spark.read.schema("epoch long, name string").parquet(marker).first()
-                out.append((row.epoch, row.name))
-        return sorted(out)
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.write.parquet(f"{self.folder}/{epoch:012d}-{uuid.uuid4().hex[:12]}")
+
+    def _paths(self, before: int | None = None) -> list[str]:
+        """One complete folder per epoch, in epoch order."""
+        by_epoch = {}
+        for name in sorted(list_names(self.spark, self.folder)):
+            epoch = int(name.split("-")[0])
+            if (before is None or epoch < before) and path_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+                by_epoch[epoch] = f"{self.folder}/{name}"
+        return list(by_epoch.values())
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.ddl)
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.ddl)
 
     def latest(self) -> DataFrame | None:
-        commits = self._commits()
-        if not commits:
-            return None
-        return self.spark.read.schema(self.ddl).parquet(f"{self.folder}/data/{commits[-1][1]}")
-
-    def all(self) -> DataFrame | None:
-        commits = self._commits()
-        if not commits:
-            return None
-        return self.spark.read.schema(self.ddl).parquet(*[f"{self.folder}/data/{n}" for _, n in commits])
+        """The newest output, or None before the first."""
+        paths = self._paths()
+        return self._read(paths[-1:]) if paths else None
+
+    def all(self, before: int | None = None) -> DataFrame:
+        """The outputs of all epochs, or of those before one."""
+        return self._read(self._paths(before))
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -213,7 +213,6 @@ def test_hot_aircraft_split_by_minute_give_the_same_rotations(spark, data_root,
 
 @pytest.mark.parametrize("feed", ["airport_feed", "aircraft_feed"])
 def test_dimension_load_in_many_blocks(spark, data_root, feed):
-    from pyspark.sql import functions as F
     from skyroster.plans import dimension_load as D
     from skyroster.sources.feeds import read_feed
     from skyroster.sources.tables import read_tables
@@ -221,9 +220,9 @@ def test_dimension_load_in_many_blocks(spark, data_root, feed):
     t = read_tables(spark, folder)
     raw = read_feed(spark, folder, feed)
     if feed == "airport_feed":
-        verdicts = D._verdicts(raw, D._airport_lines(raw), F.col("iata"), t.airports, budget=40)
+        verdicts = D._verdicts(raw, D._airport_lines(raw), t.airports.select("iata"), budget=40)
     else:
-        verdicts = D._verdicts(raw, D._aircraft_lines(raw), F.col("aircraft_id"), t.aircraft, budget=4)
+        verdicts = D._verdicts(raw, D._aircraft_lines(raw), t.aircraft.select("aircraft_id"), budget=4)
     same(rows(verdicts), M.load_dimension(model(data_root, "odd"), feed)[1])
 
 
