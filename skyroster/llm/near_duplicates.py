@@ -180,7 +180,9 @@ def _still_apart(shared: DataFrame, components: DataFrame, texts: DataFrame) ->
     )
     left, right = (packed.select("key", F.col("block").alias(f"block_{side}"), F.col("documents").alias(side)) for side in "ab")
     alike = F.arrow_udf(_alike_in_blocks, "array<struct<a: long, b: long>>")("a", "b")
-    return left.join(right, "key").where("block_a <= block_b").select(F.explode(alike).alias("pair")).select("pair.*").distinct()
+    # The outer form keeps Spark from comparing twice, first to drop blocks without pairs.
+    pairs = left.join(right, "key").where("block_a <= block_b").select(F.explode_outer(alike).alias("pair"))
+    return pairs.where("pair IS NOT NULL").select("pair.*").distinct()
 
 
 def _linked(likely: DataFrame, texts: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # no piece reaches from one
 LENGTH_BITS, PIECE_BITS = 6, 22  # of an edge: characters of its piece; piece id or code point
 CODE_POINTS = 0x110000
 PRIME = np.uint64(0x100000001B3)
-SAMPLE_TYPE = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("inclusion", pa.float64())]))
+SAMPLE_TYPE = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("inclusion", pa.float64()), ("lossless", pa.bool_())]))
 
 
 class Pieces:
@@ -283,12 +283,13 @@ def _ids(lattice: Lattice, path: np.ndarray, pieces: Pieces) -> np.ndarray:
 
 
 def add_segmentations(documents: DataFrame, model_file: str, samples: int = SAMPLES, seed: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with the array column ``segmentations``: ids, score and inclusion of each sampled one.
+    """``documents`` with the array column ``segmentations``: ids, score, inclusion and lossless of each sampled one.
 
     Segmentations of a text are distinct; a text with fewer than ``samples`` has them all,
     and null or empty text has a single empty one.  ``score`` is a segmentation's log
-    probability and ``inclusion`` the log probability that a sample holds it.  The same
-    key, text and seed give the same sample.  A column of that name is replaced.
+    probability, ``inclusion`` the log probability that a sample holds it, and
+    ``lossless`` tells whether it decodes to the text.  The same key, text and seed give
+    the same sample.  A column of that name is replaced.
     """
     held: list[Pieces] = []
 
@@ -303,11 +304,12 @@ def add_segmentations(documents: DataFrame, model_file: str, samples: int = SAMP
                 pa.array(np.cumsum([0, *(len(x[0]) for x in flat)]), pa.int32()), pa.array(np.concatenate([x[0] for x in flat]))
             )
             scores = [pa.array([x[i] for x in flat], pa.float64()) for i in (1, 2)]
-            each = pa.StructArray.from_arrays([ids, *scores], ["ids", "score", "inclusion"])
+            lossless = [held[0].decode(ids) == (text or "") for row, text in zip(found, part["text"].to_pylist(), strict=True) for ids, _, _ in row]
+            each = pa.StructArray.from_arrays([ids, *scores, pa.array(lossless, pa.bool_())], ["ids", "score", "inclusion", "lossless"])
             parts.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), each).cast(SAMPLE_TYPE))
         return pa.concat_arrays(parts) if parts else pa.array([], SAMPLE_TYPE)
 
-    draw = F.arrow_udf(sample, "array<struct<ids: array<int>, score: double, inclusion: double>>")
+    draw = F.arrow_udf(sample, "array<struct<ids: array<int>, score: double, inclusion: double, lossless: boolean>>")
     return documents.withColumn("segmentations", draw(text, F.xxhash64(F.lit(seed), F.col(key))))
 
 
