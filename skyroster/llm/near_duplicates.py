@@ -29,6 +29,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # In which order an empty register asks the others for their value.
 TURNS = np.random.default_rng(0).permuted(np.tile(np.arange(REGISTERS, dtype=np.uint8), (REGISTERS, 1)), axis=1)
+SAMPLE_SHINGLES = 256
 BLOCK_SHINGLES = 1 << 15  # of all documents of a block, on average
 MARGIN = 5.0  # standard errors that an estimate may fall short of the similarity
 SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("registers", pa.binary())])
@@ -81,23 +82,34 @@ def _likely_pair(left: pa.Array, right: pa.Array, left_size: pa.Array, right_siz
 
 
 def _alike_in_blocks(left: pa.Array, right: pa.Array) -> pa.Array:
-    """For every two blocks of documents, the pairs across them that are alike but in different components."""
+    """For every two blocks of documents, the pairs across them that look alike but are in different components.
+
+    Documents of one level are sampled alike; those of the next level keep half of that.
+    """
     found = []
     for row in range(len(left)):
-        (docs, components, sizes, owners, shingles), (others, their_components, their_sizes, their_owners, theirs) = map(_block, (left[row], right[row]))
+        (one, owners, shingles), (other, their_owners, theirs) = _block(left[row]), _block(right[row])
         shared = np.intersect1d(shingles, theirs)
-        counts = _incidence(owners, shingles, shared, len(docs)) @ _incidence(their_owners, theirs, shared, len(others)).T
-        alike = 100 * counts >= SIMILARITY * (sizes[:, None] + their_sizes[None, :] - counts)
-        rows, columns = np.nonzero(alike & (components[:, None] != their_components[None, :]))
-        found.append([{"a": max(a, b), "b": min(a, b)} for a, b in zip(docs[rows].tolist(), others[columns].tolist(), strict=True)])
+        both = _incidence(owners, shingles, shared, len(one["doc"])) @ _incidence(their_owners, theirs, shared, len(other["doc"])).T
+        level = np.maximum(one["level"][:, None], other["level"][None, :])
+        ours = np.where(one["level"][:, None] == level, one["kept"][:, None], one["kept_next"][:, None])
+        their = np.where(other["level"][None, :] == level, other["kept"][None, :], other["kept_next"][None, :])
+        union = np.maximum(ours + their - both, 1)
+        wanted = SIMILARITY / 100
+        slack = np.where(level > 0, MARGIN * np.sqrt(wanted * (1 - wanted) / union), 1e-9)
+        sizes = np.minimum.outer(one["size"], other["size"]) >= wanted * np.maximum.outer(one["size"], other["size"])
+        rows, columns = np.nonzero((both >= (wanted - slack) * union) & sizes & (one["component"][:, None] != other["component"][None, :]))
+        found.append([{"a": max(a, b), "b": min(a, b)} for a, b in zip(one["doc"][rows].tolist(), other["doc"][columns].tolist(), strict=True)])
     return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
-def _block(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+def _block(block: pa.ListScalar) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """A block's numbers by document, and all its sampled shingles with the document that each belongs to."""
     documents = block.values
     sets = documents.field("shingles")
-    sizes = pc.list_value_length(sets).to_numpy()
-    return documents.field("doc").to_numpy(), documents.field("component").to_numpy(), sizes, np.repeat(np.arange(len(sizes)), sizes), sets.flatten().to_numpy()
+    numbers = {name: documents.field(name).to_numpy() for name in ("doc", "component", "size", "level", "kept_next")}
+    numbers["kept"] = pc.list_value_length(sets).to_numpy()
+    return numbers, np.repeat(np.arange(len(sets)), numbers["kept"]), sets.flatten().to_numpy()
 
 
 def _incidence(owners: np.ndarray, shingles: np.ndarray, shared: np.ndarray, documents: int) -> np.ndarray:
@@ -163,20 +175,30 @@ def _like_their_hub(shared: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _still_apart(shared: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs in one band but in different components that are alike by 32-bit shingle hashes.
+    """Pairs in one band but in different components that look alike.
 
     Members of such a band are packed into blocks of bounded size, and tasks compare two
-    blocks at a time, so pairs that are not alike never become rows.
+    blocks at a time, so pairs that are not alike never become rows.  Sets of up to
+    ``SAMPLE_SHINGLES`` are compared whole, larger ones by a sample.  Bands with the same
+    members are compared once.
     """
     placed = shared.join(components, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    mixed = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc")).alias("members")
+    ).where("low < high").groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
     placed = _stored(placed.join(mixed, "key"), "mixed")
-    sets = _shingle_sets(texts, placed.select("doc")).select("doc", F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")).alias("shingles"))
-    members = placed.join(sets, "doc")
-    sizes = placed.join(sets.select("doc", F.size("shingles").alias("size")), "doc")
-    blocks = sizes.groupBy("key").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    packed = members.join(blocks, "key").groupBy("key", F.pmod(F.xxhash64("doc"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("doc", "component", "shingles")).alias("documents")
+
+    # A level keeps the hashes that start with so many zero bits, and their last 32 bits.
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.size("shingles") / SAMPLE_SHINGLES))).cast("int")
+    starts_with_zeros = "filter(shingles, s -> {0} = 0 OR shiftrightunsigned(s, 64 - {0}) = 0)"
+    sets = _shingle_sets(texts, placed.select("doc")).withColumn("level", level).select(
+        "doc", F.size("shingles").alias("size"), "level", F.expr(f"size({starts_with_zeros.format('(level + 1)')})").alias("kept_next"),
+        F.expr(f"transform({starts_with_zeros.format('level')}, s -> CAST(shiftright(shiftleft(s, 32), 32) AS INT))").alias("shingles"),
+    )
+    kept = sets.select("doc", F.size("shingles").alias("kept"))
+    blocks = placed.join(kept, "doc").groupBy("key").agg(F.ceil(F.sum("kept") / BLOCK_SHINGLES).alias("blocks"))
+    packed = placed.join(sets, "doc").join(blocks, "key").groupBy("key", F.pmod(F.xxhash64("doc"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("doc", "component", "size", "level", "kept_next", "shingles")).alias("documents")
     )
     left, right = (packed.select("key", F.col("block").alias(f"block_{side}"), F.col("documents").alias(side)) for side in "ab")
     alike = F.arrow_udf(_alike_in_blocks, "array<struct<a: long, b: long>>")("a", "b")
