@@ -26,15 +26,42 @@ from skyroster.llm.token_files import take_runs
 from skyroster.llm.words import slices, spread
 
 SAMPLES = 2  # distinct segmentations of each text
-TEXT_BYTES = 1 << 20  # of texts whose lattices are in memory together
+TEXT_BYTES = 1 << 21  # of texts whose lattices are in memory together
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # no piece reaches from one unit into the next
 LENGTH_BITS, PIECE_BITS = 6, 22  # of an edge: characters of its piece; piece id or code point
 CODE_POINTS = 0x110000
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 PRIME = np.uint64(0x100000001B3)
 SAMPLE_TYPE = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("inclusion", pa.float64()), ("lossless", pa.bool_())]))
 
 
+class HashTable:
+    """Numbers by 64-bit key, looked up for whole arrays.  Keys lie in 65,536 buckets by the top bits of a product."""
+
+    def __init__(self, entries: dict[int, int]):
+        keys = np.fromiter(entries, np.uint64, len(entries)) * GOLDEN
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(0))
+        self.values = np.append(np.fromiter(entries.values(), np.int32, len(entries))[order], np.int32(-1))
+        self.starts = np.searchsorted(keys[order] >> np.uint64(48), np.arange(2**16 + 1))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are known, and their numbers (-1 for others)."""
+        keys = keys * GOLDEN
+        bucket = (keys >> np.uint64(48)).astype(np.int64)
+        place = self.starts[bucket]
+        known = (self.keys[place] == keys) & (place < len(self.keys) - 1)
+        rest = np.flatnonzero(~known & (place + 1 < self.starts[bucket + 1]))
+        while len(rest):
+            place[rest] += 1
+            hit = self.keys[place[rest]] == keys[rest]
+            known[rest[hit]] = True
+            rest = rest[~hit]
+            rest = rest[place[rest] + 1 < self.starts[bucket[rest] + 1]]
+        return known, np.where(known, self.values[place], -1)
+
+
 class Pieces:
     """The pieces of a SentencePiece model, by hash of their characters."""
 
@@ -59,9 +86,7 @@ class Pieces:
                 value = (value * int(PRIME) + ord(char) + 1) % 2**64
                 known = beginnings.setdefault(length, {})
                 known[value] = i if length == len(name) else known.get(value, -1)
-        self.by_length = [
-            (np.array(sorted(known), np.uint64), np.array([known[v] for v in sorted(known)], np.int32)) for _, known in sorted(beginnings.items())
-        ]
+        self.by_length = [HashTable(known) for _, known in sorted(beginnings.items())]
 
         # What each piece stands for in text.
         plain = ["" if special[i] else name.replace(SPACE, " ") for i, name in enumerate(names)]
@@ -116,13 +141,11 @@ def build_lattice(units: list[str], pieces: Pieces) -> tuple[Lattice, np.ndarray
 
     found = []
     open_, value = np.arange(len(chars)), np.zeros(len(chars), np.uint64)
-    for length, (hashes, ids) in enumerate(pieces.by_length, 1):
+    for length, table in enumerate(pieces.by_length, 1):
         inside = left[open_] >= length
         open_, value = open_[inside], value[inside]
         value = value * PRIME + (chars[open_ + length - 1] + 1).astype(np.uint64)
-        place = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
-        known = hashes[place] == value
-        piece = np.where(known, ids[place], -1)
+        known, piece = table.find(value)
         if length == 1:
             bare = open_[piece < 0]
             code = chars[bare]
@@ -214,9 +237,9 @@ class _Search:
             share[0] = max(share[0] - np.exp(lattice.log_p[list(used)]).sum(), 1e-300) if more else 0
         # Noise around log(share) is highest where an exponential draw, divided by the share, is lowest.
         share *= np.exp(np.cumsum(log_p) - log_p)
-        draws = _uniform(np.arange(self.seed + (number + 1 << 40), self.seed + (number + 1 << 40) + len(left), dtype=np.uint64))
+        draws = np.random.Generator(np.random.SFC64([self.seed, number])).standard_exponential(len(left))
         with np.errstate(divide="ignore", over="ignore"):
-            times = -np.log(draws) / share
+            times = draws / share
         before = float(lattice.log_p[edges[:start]].sum())
         places = np.argpartition(times, self.keep)[: self.keep] if len(times) > self.keep else range(len(times))
         for place in places:  # no more than these can be needed
@@ -256,7 +279,7 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, pieces: Pieces, sam
     place = np.arange(len(starts)) - np.repeat(unit_ends[:-1], np.diff(unit_ends))
     seeds = spread(seeds)
     unit_seeds = spread(np.repeat(seeds, np.diff(unit_ends)) + place.astype(np.uint64))
-    walks = [walk_units(lattice, starts, spread(unit_seeds + np.uint64(number))) for number in range(samples)]
+    walks = [walk_units(lattice, starts, unit_seeds + np.uint64(number << 40)) for number in range(samples)]
 
     for row, (a, b) in enumerate(zip(unit_ends[:-1], unit_ends[1:], strict=True)):
         search = _Search(lattice, int(seeds[row]) >> 2, samples)

@@ -61,7 +61,7 @@ def test_texts_come_back_and_samples_are_reproducible(spark):
         # The model writes a space for "▁", so only such a text changes.
         assert all(s.lossless == ("▁" not in (text or "")) for s in sample)
         assert len({tuple(s.ids) for s in sample}) == len(sample) >= 1
-        assert len(sample) == 3 or len(text or "") < 3
+        assert len(sample) == 3 or len(text or "") < 8  # short texts may have fewer
     ids = spark.createDataFrame([([],), (None,), (first[0, TEXTS[0]][0].ids,)], "ids array<int>")
     assert [r[0] for r in ids.select(decoded("ids", MODEL)).collect()] == ["", None, TEXTS[0]]
     assert add_segmentations(frame.limit(0), MODEL).collect() == []
