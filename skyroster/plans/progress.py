@@ -3,17 +3,14 @@
 A replay that may be stopped and started again keeps, in a folder of its own
 on shared storage:
 
-* ``plan``: the block boundaries chosen by the first run, so a restart cuts
-  the log into exactly the same blocks;
-* ``blocks/<b>-<attempt>``: the verdicts of block ``b`` as written by one
-  attempt;
-* ``commits/<b>``: a marker naming the attempt whose verdicts count, written
-  only after those verdicts are complete.
-
-A block without a marker is judged again on restart, into a new attempt
-folder; attempts are never overwritten or deleted, so a half-written attempt
-from a stopped run is simply ignored.  A block's verdicts are final once
-committed because they depend only on earlier blocks.
+* ``plans/<attempt>``: the block boundaries, so a restart cuts the log into
+  exactly the same blocks;
+* ``blocks/<b>-<attempt>``: the verdicts of block ``b``.
+
+Each write goes to a new folder, which counts once Spark has marked it complete;
+what a stopped run left half-written is ignored.  A block's verdicts are final
+because they depend only on earlier blocks, so of two complete attempts either
+will do.
 """
 
 from __future__ import annotations
@@ -60,23 +57,20 @@ class Progress:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def _complete(self, kind: str) -> list[str]:
+        return [name for name in sorted(list_names(self.spark, f"{self.folder}/{kind}"))
+                if path_exists(self.spark, f"{self.folder}/{kind}/{name}/_SUCCESS")]
+
     def bounds(self, compute) -> list[int]:
-        plan = f"{self.folder}/plan"
-        if path_exists(self.spark, f"{plan}/_SUCCESS"):
-            return [r.bound for r in self.spark.read.schema("bound long").parquet(plan).orderBy("bound").collect()]
-        bounds = compute()
-        self.spark.createDataFrame([(b,) for b in bounds], "bound long").coalesce(1).write.mode(
-            "errorifexists").parquet(plan)
-        return bounds
+        if not self._complete("plans"):
+            self.spark.createDataFrame([(b,) for b in compute()], "bound long").coalesce(1).write.parquet(
+                f"{self.folder}/plans/{uuid.uuid4().hex}")
+        plan = f"{self.folder}/plans/{self._complete('plans')[0]}"
+        return [r.bound for r in self.spark.read.schema("bound long").parquet(plan).orderBy("bound").collect()]
 
     def committed(self) -> dict[int, str]:
-        out = {}
-        for name in list_names(self.spark, f"{self.folder}/commits"):
-            marker = f"{self.folder}/commits/{name}"
-            if path_exists(self.spark, f"{marker}/_SUCCESS"):
-                row = self.spark.read.schema("block int, attempt string").parquet(marker).first()
-                out[row.block] = row.attempt
-        return out
+        """A complete attempt of each block that has one."""
+        return {int(name.split("-")[0]): name for name in self._complete("blocks")}
 
     def decided(self) -> DataFrame | None:
         attempts = self.committed()
@@ -86,11 +80,8 @@ class Progress:
         return self.spark.read.schema(VERDICTS_SCHEMA).parquet(*paths)
 
     def commit(self, block: int, verdicts: DataFrame) -> DataFrame:
-        attempt = f"{block}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.folder}/blocks/{attempt}"
+        target = f"{self.folder}/blocks/{block}-{uuid.uuid4().hex[:12]}"
         verdicts.select("batch_id", "accepted", "first_bad_line", "rule").write.parquet(target)
-        self.spark.createDataFrame([(block, attempt)], "block int, attempt string").coalesce(1).write.parquet(
-            f"{self.folder}/commits/{block}")
         return self.spark.read.schema(VERDICTS_SCHEMA).parquet(target)
 
 
@@ -123,9 +114,12 @@ def run_blocks(blocks: list[int], judge, progress: Progress | None = None,
 
 
 def final_verdicts(files: DataFrame, decided: DataFrame) -> DataFrame:
-    """One verdict per file; files without non-empty lines are accepted."""
+    """One verdict per file; files without non-empty lines are accepted.
+
+    A file that came after its block was judged has no verdict and is not accepted.
+    """
     return (files.join(decided, "batch_id", "left")
-            .select("batch_id", F.coalesce("accepted", F.lit(True)).alias("accepted"),
+            .select("batch_id", F.coalesce("accepted", F.col("lines") == 0).alias("accepted"),
                     F.col("first_bad_line").cast("int").alias("first_bad_line"),
                     F.col("lines").cast("bigint").alias("lines")))
 
