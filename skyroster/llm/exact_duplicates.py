@@ -10,7 +10,6 @@ lower-casing A-Z; null counts as empty.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

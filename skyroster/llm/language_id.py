@@ -8,7 +8,6 @@ the language, that its machines favour most.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
