@@ -17,7 +17,7 @@ from skyroster.operators import audits, estimates, forecast, network, render, re
 from skyroster.plans import booking_replay, deliveries, dimension_load, flight_replay, keys, lines, merge
 from skyroster.session import new_output_dir
 from skyroster.sources import feeds as feed_io
-from skyroster.sources.tables import Tables, read_table, read_tables, table_path, write_table
+from skyroster.sources.tables import Tables, read_table, read_tables, write_table
 
 # The passenger used when an itinerary job is run without one: the system
 # passenger that holds seats across the fleet.

@@ -13,16 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VERDICT_COLUMNS = ["batch_id", "accepted", "first_bad_line", "lines"]
-
-
-def file_list(distinct_lines: DataFrame) -> DataFrame:
-    """batch_id and its number of non-empty lines, from distinct feed rows."""
-    return distinct_lines.groupBy("batch_id").agg(F.count_if(F.length("line") > 0).alias("lines"))
-
 
 def file_list_from(lines: DataFrame, feed: DataFrame) -> DataFrame:
-    """As :func:`file_list`, from already de-duplicated non-empty ``lines``.
+    """batch_id and its number of non-empty lines, from de-duplicated non-empty ``lines``.
 
     Files holding only empty lines still get a row (with 0 lines); the list of
     batch ids is an aggregation that combines map-side to one row per file, so
