@@ -30,6 +30,7 @@ MANTISSA_BITS = 10
 # In which order an empty register asks the others for their value.
 TURNS = np.random.default_rng(0).permuted(np.tile(np.arange(REGISTERS, dtype=np.uint8), (REGISTERS, 1)), axis=1)
 SAMPLE_SHINGLES = 256
+BROADCAST_DOCUMENTS = 1_000_000  # ids, about 20 MB
 BLOCK_SHINGLES = 1 << 15  # of all documents of a block, on average
 MARGIN = 5.0  # standard errors that an estimate may fall short of the similarity
 SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("registers", pa.binary())])
@@ -220,8 +221,10 @@ def _linked(likely: DataFrame, texts: DataFrame) -> DataFrame:
 def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingle sets of the wanted documents (column doc), each computed once."""
     shingles = F.arrow_udf(shingle_arrays, "array<long>")("text").alias("shingles")
-    rows = texts.withColumnRenamed("doc_id", "doc").join(wanted.distinct(), "doc", "leftsemi")
-    return _stored(rows.select("doc", shingles), "sets")
+    wanted = _stored(wanted.distinct(), "wanted")
+    if wanted.count() <= BROADCAST_DOCUMENTS:  # else the texts are shuffled to meet them
+        wanted = F.broadcast(wanted)
+    return _stored(texts.withColumnRenamed("doc_id", "doc").join(wanted, "doc", "leftsemi").select("doc", shingles), "sets")
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:

@@ -110,5 +110,4 @@ def segmented(documents: DataFrame) -> DataFrame:
     """One row per document and sampled segmentation: doc_id, sample, ids, score, inclusion and lossless."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     sampled = segmentations.add_segmentations(documents.select("doc_id", "text"), model)
-    # Every text has a segmentation.  The outer form keeps Spark from sampling twice, first to drop empty arrays.
-    return sampled.select("doc_id", F.posexplode_outer("segmentations").alias("sample", "segmentation")).select("doc_id", "sample", "segmentation.*")
+    return sampled.select("doc_id", F.posexplode("segmentations").alias("sample", "segmentation")).select("doc_id", "sample", "segmentation.*")

@@ -14,25 +14,27 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from skyroster.llm.token_files import take_runs
 from skyroster.llm.words import slices, spread
 
 SAMPLES = 2  # distinct segmentations of each text
-TEXT_BYTES = 1 << 21  # of texts whose lattices are in memory together
+TEXT_BYTES = 1 << 20  # of texts whose lattices are in memory together
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # no piece reaches from one unit into the next
 LENGTH_BITS, PIECE_BITS = 6, 22  # of an edge: characters of its piece; piece id or code point
 CODE_POINTS = 0x110000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 PRIME = np.uint64(0x100000001B3)
-SAMPLE_TYPE = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("inclusion", pa.float64()), ("lossless", pa.bool_())]))
+SEGMENTATIONS = "array<struct<ids: array<int>, score: double, inclusion: double, lossless: boolean>>"
 
 
 class HashTable:
@@ -313,35 +315,38 @@ def add_segmentations(documents: DataFrame, model_file: str, samples: int = SAMP
     ``lossless`` tells whether it decodes to the text.  The same key, text and seed give
     the same sample.  A column of that name is replaced.
     """
-    held: list[Pieces] = []
-
-    def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        if not held:
-            held.append(Pieces(model_file))
-        parts = []
-        for part in slices(pa.record_batch([texts, seeds], ["text", "seed"]), limit=TEXT_BYTES):
-            found = list(sample_segmentations(part["text"], part["seed"].to_numpy().view(np.uint64), held[0], samples))
-            flat = [one for row in found for one in row]
-            ids = pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *(len(x[0]) for x in flat)]), pa.int32()), pa.array(np.concatenate([x[0] for x in flat]))
-            )
-            scores = [pa.array([x[i] for x in flat], pa.float64()) for i in (1, 2)]
-            lossless = [held[0].decode(ids) == (text or "") for row, text in zip(found, part["text"].to_pylist(), strict=True) for ids, _, _ in row]
-            each = pa.StructArray.from_arrays([ids, *scores, pa.array(lossless, pa.bool_())], ["ids", "score", "inclusion", "lossless"])
-            parts.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), each).cast(SAMPLE_TYPE))
-        return pa.concat_arrays(parts) if parts else pa.array([], SAMPLE_TYPE)
-
-    draw = F.arrow_udf(sample, "array<struct<ids: array<int>, score: double, inclusion: double, lossless: boolean>>")
-    return documents.withColumn("segmentations", draw(text, F.xxhash64(F.lit(seed), F.col(key))))
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(model_file)
+        for batch in (part for whole in batches for part in slices(whole, text, TEXT_BYTES)):
+            texts = batch[text]
+            found = list(sample_segmentations(texts, batch["__seed"].to_numpy().view(np.uint64), pieces, samples))
+            yield batch.drop_columns(["__seed"]).append_column("segmentations", _as_column(found, texts, pieces))
+
+    rows = documents.drop("segmentations")
+    columns = StructType([*rows.schema, StructField("segmentations", DataType.fromDDL(SEGMENTATIONS))])
+    return rows.withColumn("__seed", F.xxhash64(F.lit(seed), F.col(key))).mapInArrow(sample, columns)
+
+
+@lru_cache(maxsize=1)
+def _pieces(model_file: str) -> Pieces:
+    """The model, kept by a Python worker from task to task."""
+    return Pieces(model_file)
+
+
+def _as_column(found: list[list[tuple[np.ndarray, float, float]]], texts: pa.Array, pieces: Pieces) -> pa.Array:
+    flat = [one for row in found for one in row]
+    ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(x[0]) for x in flat)]), pa.int32()), pa.array(np.concatenate([x[0] for x in flat])))
+    scores = [pa.array([x[i] for x in flat], pa.float64()) for i in (1, 2)]
+    lossless = [pieces.decode(ids) == (text or "") for row, text in zip(found, texts.to_pylist(), strict=True) for ids, _, _ in row]
+    each = pa.StructArray.from_arrays([ids, *scores, pa.array(lossless, pa.bool_())], ["ids", "score", "inclusion", "lossless"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), each)
 
 
 def decoded(ids: str | Column, model_file: str) -> Column:
     """The text that piece ids stand for; null for null."""
-    held: list[Pieces] = []
-
     def decode(rows: pa.Array) -> pa.Array:
-        if not held:
-            held.append(Pieces(model_file))
-        return pa.array([None if not row.is_valid else held[0].decode(row.values.to_numpy()) for row in rows], pa.string())
+        pieces = _pieces(model_file)
+        return pa.array([pieces.decode(row.values.to_numpy()) if row.is_valid else None for row in rows], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
