@@ -23,7 +23,8 @@ from skyroster.llm.words import hash_runs, hash_words, slices, split_words, spre
 from skyroster.session import new_output_dir
 
 LEAST_WORDS = 8  # shorter benchmark texts are phrases rather than passages
-MOST_WORDS = 64  # longer ones are cut into passages of at most this length
+MOST_WORDS = 64  # longer ones are searched by passages of PART_WORDS, a new one every PART_STEP words
+PART_WORDS, PART_STEP = 32, 8
 EDITS = 0.2  # share of a passage's words that may be inserted, removed or replaced
 
 WALKS = 12
@@ -66,6 +67,14 @@ def edit_distance_within(passage: np.ndarray, words: np.ndarray) -> tuple[int, i
     return int(row.min()), int(row.argmin())
 
 
+def cut(words: np.ndarray) -> list[np.ndarray]:
+    """The passages that stand for a benchmark text; those of a long one overlap, so that any long excerpt holds one."""
+    if len(words) <= MOST_WORDS:
+        return [words]
+    last = len(words) - PART_WORDS
+    return [words[start : start + PART_WORDS] for start in [*range(0, last, PART_STEP), last]]
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, starts = split_words(pc.ascii_lower(pc.fill_null(batch["text"], "")))
@@ -73,7 +82,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for item, start, end in zip(batch["item_id"].to_pylist(), starts[:-1], starts[1:], strict=True):
             if end - start < LEAST_WORDS:
                 continue
-            for part in np.array_split(hashes[start:end], -(-(end - start) // MOST_WORDS)):
+            for part in cut(hashes[start:end]):
                 padded = np.concatenate([part, np.zeros(STEPS, np.uint64)])
                 keys = walk_keys(padded, np.arange(max(1, len(part) - STEPS // 2 + 1)))
                 rows.append({"item_id": item, "passage": part.view(np.int64), "grams": hash_runs(part, GRAM).view(np.int64), "keys": np.unique(keys).view(np.int64)})

@@ -55,6 +55,18 @@ def test_planted_passages_are_found(spark):
     assert {r.doc_id for r in clean.collect()} - {d for d, _ in planted} == {*range(1000, 1050), 2000, 2001, 2002}
 
 
+def test_excerpts_of_long_items_are_found(spark):
+    items = {length: _words(length) for length in (65, 100, 128, 300)}
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    rows, planted = [], set()
+    for item, words in items.items():
+        for start in range(0, item - 40 + 1, 5):
+            planted.add((len(rows), item))
+            rows.append((len(rows), " ".join(_words(50) + words[start : start + 40] + _words(50))))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == planted
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id long, text string")
