@@ -5,8 +5,12 @@ A random walk along a sequence (the embedding of Chakraborty, Goldenberg and Kou
 writes out one word per step and moves on or waits, as that word's random bit says:
 after an edit, two walks soon fall into step again, so few edits leave most steps
 equal.  Windows about as long as the shortest passages are walked several times; the
-words at sampled steps form a key, and windows that share a key are candidates.  The
-exact edit distance between passage and document decides.
+words at sampled steps form a key, and windows that share a key are candidates.
+
+Many edits in a short passage can part all of its walks.  So each passage is also split
+into one run of words more than it may have edits: at least one run stays untouched, and
+a document that holds it is a candidate too.  The exact edit distance between passage
+and document decides.
 """
 
 from __future__ import annotations
@@ -31,11 +35,9 @@ WALKS = 12
 STEPS = 24  # of a walk; it passes about half as many words
 SAMPLED = 8  # steps that form a key
 
-# A passage and its edited copy share runs of GRAM words; only stretches of a document
-# that hold some of the benchmark's runs are walked.
-GRAM = 4
-GRAM_BITS = 1 << 24
-HITS, HIT_SPAN = 3, 24
+# Only stretches of a document that hold one of the benchmark's runs are walked.
+RUN_WORDS = 4  # the most words that are looked up of a run
+RUN_BITS = 1 << 24
 MARGIN_WORDS = MOST_WORDS + int(EDITS * MOST_WORDS) + 1
 CORE_WORDS = 256  # of a stretch, without its margins
 
@@ -75,6 +77,12 @@ def cut(words: np.ndarray) -> list[np.ndarray]:
     return [words[start : start + PART_WORDS] for start in [*range(0, last, PART_STEP), last]]
 
 
+def split_runs(count: int) -> list[tuple[int, int]]:
+    """Start and length of runs in a passage of ``count`` words; allowed edits leave at least one of them as it is."""
+    parts = np.array_split(np.arange(count), int(EDITS * count) + 1)
+    return [(int(part[0]), min(len(part), RUN_WORDS)) for part in parts]
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, starts = split_words(pc.ascii_lower(pc.fill_null(batch["text"], "")))
@@ -85,41 +93,46 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in cut(hashes[start:end]):
                 padded = np.concatenate([part, np.zeros(STEPS, np.uint64)])
                 keys = walk_keys(padded, np.arange(max(1, len(part) - STEPS // 2 + 1)))
-                rows.append({"item_id": item, "passage": part.view(np.int64), "grams": hash_runs(part, GRAM).view(np.int64), "keys": np.unique(keys).view(np.int64)})
+                runs = np.concatenate([hash_runs(part[at : at + length], length) for at, length in split_runs(len(part))])
+                keys = np.union1d(keys, runs)
+                rows.append({"item_id": item, "passage": part.view(np.int64), "runs": runs.view(np.int64), "keys": keys.view(np.int64)})
         yield pa.RecordBatch.from_pylist(rows, PASSAGES)
 
 
-PASSAGES = pa.schema([("item_id", pa.int64()), ("passage", pa.list_(pa.int64())), ("grams", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
+PASSAGES = pa.schema([("item_id", pa.int64()), ("passage", pa.list_(pa.int64())), ("runs", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 STRETCHES = pa.schema([("doc_id", pa.int64()), ("print", pa.int64()), ("first_word", pa.int64()), ("words", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
 
-def _gram_bits(passages: DataFrame) -> np.ndarray:
-    """Which hashed runs occur in the benchmark: a bit field of fixed size, however large the benchmark is."""
-    places = passages.select(F.explode("grams").alias("gram")).select(F.pmod("gram", F.lit(GRAM_BITS)).alias("place")).select(F.expr("place DIV 8").alias("octet"), F.expr("shiftleft(1, CAST(place % 8 AS INT))").alias("bit"))
-    octets = places.groupBy("octet").agg(F.bit_or("bit").alias("bits"))
-    field = np.zeros(GRAM_BITS // 8, np.uint8)
-    found = octets.toArrow()  # at most GRAM_BITS / 8 rows
+def _run_bits(passages: DataFrame) -> np.ndarray:
+    """Two bits for each run of the benchmark: a bit field of fixed size, however large the benchmark is."""
+    halves = F.array("run", F.shiftrightunsigned("run", 32))
+    places = passages.select(F.explode("runs").alias("run")).select(F.explode(halves).alias("half")).select(F.pmod("half", F.lit(RUN_BITS)).alias("place"))
+    octets = places.select(F.expr("place DIV 8").alias("octet"), F.expr("shiftleft(1, CAST(place % 8 AS INT))").alias("bit")).groupBy("octet").agg(F.bit_or("bit").alias("bits"))
+    field = np.zeros(RUN_BITS // 8, np.uint8)
+    found = octets.toArrow()  # at most RUN_BITS / 8 rows
     field[found["octet"].to_numpy()] = found["bits"].to_numpy()
     return np.unpackbits(field, bitorder="little").astype(bool)
 
 
-def _stretches(hashes: np.ndarray, starts: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Document, first word and places of benchmark runs of every stretch that holds enough of them."""
-    hit = known[(hash_runs(hashes, GRAM) % np.uint64(GRAM_BITS)).astype(np.int64)]
-    places = np.flatnonzero(hit)
-    documents = np.searchsorted(starts, places, side="right") - 1
-    inside = places + GRAM <= starts[documents + 1]
-    places, documents = places[inside], documents[inside]
-    # A place counts if it is one of HITS neighbouring hits of its document within HIT_SPAN words.
-    dense = np.zeros(len(places), bool)
-    close = (places[HITS - 1 :] - places[: -HITS + 1] < HIT_SPAN) & (documents[HITS - 1 :] == documents[: -HITS + 1])
-    for shift in range(HITS):
-        dense[shift : shift + len(close)] |= close
-    places, documents = places[dense], documents[dense]
+def _stretches(hashes: np.ndarray, starts: np.ndarray, known: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Document, places and hashes of the benchmark's runs in every stretch that holds any."""
+    found = []
+    for length in lengths:
+        runs = hash_runs(hashes, length)
+        places = np.flatnonzero(known[(runs % np.uint64(RUN_BITS)).astype(np.int64)])
+        places = places[known[((runs[places] >> np.uint64(32)) % np.uint64(RUN_BITS)).astype(np.int64)]]
+        documents = np.searchsorted(starts, places, side="right") - 1
+        inside = places + length <= starts[documents + 1]
+        found.append((documents[inside], places[inside], runs[places[inside]]))
+    if not found:
+        return
+    documents, places, runs = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.argsort(places, kind="stable")
+    documents, places, runs = documents[order], places[order], runs[order]
     part = (places - starts[documents]) // CORE_WORDS
     edges = np.flatnonzero((np.diff(documents, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
-    for group in np.split(places, edges[1:]) if len(places) else []:
-        yield int(np.searchsorted(starts, group[0], side="right") - 1), int(group[0]), group
+    for start, end in zip(edges, [*edges[1:], len(places)], strict=True) if len(places) else []:
+        yield int(documents[start]), places[start:end], runs[start:end]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -133,23 +146,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     passages = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
-        _passages, "item_id long, passage array<long>, grams array<long>, keys array<long>"
+        _passages, "item_id long, passage array<long>, runs array<long>, keys array<long>"
     )
     passages = _stored(passages.withColumn("passage_id", F.xxhash64("item_id", "passage")), "passages")
-    known = spark.sparkContext.broadcast(np.packbits(_gram_bits(passages)))
+    known = spark.sparkContext.broadcast(np.packbits(_run_bits(passages)))
+    sizes = [row[0] for row in passages.select(F.size("passage")).distinct().collect()]  # at most MOST_WORDS
+    lengths = sorted({length for size in sizes for _, length in split_runs(size)})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(known.value).astype(bool)
         for batch in (part for whole in batches for part in slices(whole)):
             words, starts = split_words(pc.ascii_lower(pc.fill_null(batch["text"], "")))
             hashes, rows = hash_words(words), []
-            for document, _, places in _stretches(hashes, starts, bits):
+            for document, places, runs in _stretches(hashes, starts, bits, lengths):
                 first = max(int(starts[document]), int(places[0]) - MARGIN_WORDS)
                 stretch = hashes[first : min(int(starts[document + 1]), int(places[-1]) + MARGIN_WORDS)]
                 keys = walk_keys(np.concatenate([stretch, np.zeros(STEPS, np.uint64)]), places - first)
                 rows.append({
                     "doc_id": batch["doc_id"][document].as_py(), "print": batch["print"][document].as_py(), "first_word": first - int(starts[document]),
-                    "words": stretch.view(np.int64), "keys": np.unique(keys).view(np.int64),
+                    "words": stretch.view(np.int64), "keys": np.union1d(keys, runs).view(np.int64),
                 })
             yield pa.RecordBatch.from_pylist(rows, STRETCHES)
 
@@ -178,7 +193,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _edits(passages: pa.Array, stretches: pa.Array) -> pa.Array:
-    return pa.array([edit_distance_within(p.values.to_numpy(), s.values.to_numpy())[0] for p, s in zip(passages, stretches, strict=True)], pa.int64())
+    """The edits between each passage and its stretch; null where more words are missing than may be edited."""
+    found = []
+    for passage, stretch in zip(passages, stretches, strict=True):
+        passage, words = passage.values.to_numpy(), stretch.values.to_numpy()
+        missing = len(passage) - np.isin(passage, words).sum()
+        found.append(edit_distance_within(passage, words)[0] if missing <= int(EDITS * len(passage)) else None)
+    return pa.array(found, pa.int64())
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:

@@ -67,6 +67,22 @@ def test_excerpts_of_long_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == planted
 
 
+def test_every_passage_within_its_allowed_edits_is_found(spark):
+    items, rows, planted = {}, [], set()
+    for length in [*range(8, 31), 37, 45, 64] * 4:
+        item, edits = len(items), length // 5
+        items[item] = _words(length)
+        spaced = list(items[item])
+        for number in range(1, edits + 1):  # evenly spread replacements leave the shortest runs
+            spaced[number * (length - edits) // (edits + 1) + number - 1] = "other"
+        for copy in (spaced, _edited(items[item], edits)):
+            planted.add((len(rows), item))
+            rows.append((len(rows), " ".join(_words(30) + copy + _words(30))))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == planted
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id long, text string")
