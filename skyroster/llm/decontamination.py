@@ -4,13 +4,13 @@ Edit distance between word sequences is hard to search by, Hamming distance is n
 A random walk along a sequence (the embedding of Chakraborty, Goldenberg and Koucky)
 writes out one word per step and moves on or waits, as that word's random bit says:
 after an edit, two walks soon fall into step again, so few edits leave most steps
-equal.  Windows about as long as the shortest passages are walked several times; the
-words at sampled steps form a key, and windows that share a key are candidates.
+equal.  Windows are walked several times, by as many steps as the passage has room for;
+the words at sampled steps form a key, and windows that share a key are candidates.
 
-Many edits in a short passage can part all of its walks.  So each passage is also split
-into one run of words more than it may have edits: at least one run stays untouched, and
-a document that holds it is a candidate too.  The exact edit distance between passage
-and document decides.
+Many edits in a short passage can part all of its walks, and a few words are too short
+for one.  So each passage is also split into one run of words more than it may have
+edits: at least one run stays untouched, and a document that holds it is a candidate
+too.  The exact edit distance between passage and document decides.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from skyroster.llm.words import hash_runs, hash_words, slices, split_words, spread
 from skyroster.session import new_output_dir
 
-LEAST_WORDS = 8  # shorter benchmark texts are phrases rather than passages
 MOST_WORDS = 64  # longer ones are searched by passages of PART_WORDS, a new one every PART_STEP words
 PART_WORDS, PART_STEP = 32, 8
 EDITS = 0.2  # share of a passage's words that may be inserted, removed or replaced
 
 WALKS = 12
-STEPS = 24  # of a walk; it passes about half as many words
-SAMPLED = 8  # steps that form a key
+STEPS = (8, 16, 24)  # of a walk; a passage takes the most that cannot lead out of it
+SAMPLED = 3  # of every 8 steps, which form a key
+LEAST_PASSED = 3  # words; walks that hardly moved on say little
 
 # Only stretches of a document that hold one of the benchmark's runs are walked.
 RUN_WORDS = 4  # the most words that are looked up of a run
@@ -41,21 +41,23 @@ RUN_BITS = 1 << 24
 MARGIN_WORDS = MOST_WORDS + int(EDITS * MOST_WORDS) + 1
 CORE_WORDS = 256  # of a stretch, without its margins
 
-_SAMPLES = [np.sort(np.random.default_rng(walk).choice(STEPS, SAMPLED, replace=False)) for walk in range(WALKS)]
+_SAMPLES = [{int(step) + first for first in range(0, STEPS[-1], 8) for step in np.random.default_rng([walk, first]).choice(8, SAMPLED, replace=False)} for walk in range(WALKS)]
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The keys of all walks from each start; ``words`` ends in at least ``STEPS`` zeros."""
-    keys = np.zeros((len(starts), WALKS), np.uint64)
+def walk_keys(words: np.ndarray, starts: np.ndarray, lengths: tuple[int, ...] = STEPS) -> np.ndarray:
+    """The keys of all walks from each start after each of ``lengths`` steps; ``words`` go on for the most steps after every start."""
+    keys = [np.zeros(0, np.uint64)]
     for walk in range(WALKS):
         coins = spread(words ^ np.uint64(0xA0761D6478BD642F * (walk + 1) % 2**64))
         at, key = starts.copy(), np.full(len(starts), walk, np.uint64)
-        for step in range(STEPS):
+        for step in range(max(lengths)):
             if step in _SAMPLES[walk]:
                 key = spread(key ^ words[at]) + np.uint64(step)
-            at += ((coins[at] >> np.uint64(step)) & np.uint64(1)).astype(at.dtype)
-        keys[:, walk] = key
-    return keys
+            if step + 1 in lengths:
+                keys.append(spread(key + np.uint64(step))[at - starts >= LEAST_PASSED])
+            if step + 1 < max(lengths):
+                at += ((coins[at] >> np.uint64(step)) & np.uint64(1)).astype(at.dtype)
+    return np.concatenate(keys)
 
 
 def edit_distance_within(passage: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -88,11 +90,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, starts = split_words(pc.ascii_lower(pc.fill_null(batch["text"], "")))
         hashes, rows = hash_words(words), []
         for item, start, end in zip(batch["item_id"].to_pylist(), starts[:-1], starts[1:], strict=True):
-            if end - start < LEAST_WORDS:
-                continue
-            for part in cut(hashes[start:end]):
-                padded = np.concatenate([part, np.zeros(STEPS, np.uint64)])
-                keys = walk_keys(padded, np.arange(max(1, len(part) - STEPS // 2 + 1)))
+            for part in cut(hashes[start:end]) if end > start else []:
+                steps = max((steps for steps in STEPS if steps <= len(part)), default=None)
+                keys = walk_keys(part, np.arange(len(part) - steps + 1), (steps,)) if steps else np.zeros(0, np.uint64)
                 runs = np.concatenate([hash_runs(part[at : at + length], length) for at, length in split_runs(len(part))])
                 keys = np.union1d(keys, runs)
                 rows.append({"item_id": item, "passage": part.view(np.int64), "runs": runs.view(np.int64), "keys": keys.view(np.int64)})
@@ -139,7 +139,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark items: doc_id, print, item_id, edits and similarity.
 
     A document holds an item when a passage of it occurs with edits to at most ``EDITS``
-    of its words.  ``print`` is the document text's hash, which tells rows of equal or
+    of its words; texts under five words are found as exact copies only.  ``print`` is the document text's hash, which tells rows of equal or
     null doc_id apart.  The result has the item's best passage in the document.  Words
     are lower-cased (A-Z) and parted by white space.  Null or blank texts hold nothing;
     an empty benchmark gives an empty result.
@@ -161,7 +161,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for document, places, runs in _stretches(hashes, starts, bits, lengths):
                 first = max(int(starts[document]), int(places[0]) - MARGIN_WORDS)
                 stretch = hashes[first : min(int(starts[document + 1]), int(places[-1]) + MARGIN_WORDS)]
-                keys = walk_keys(np.concatenate([stretch, np.zeros(STEPS, np.uint64)]), places - first)
+                keys = walk_keys(np.concatenate([stretch, np.zeros(STEPS[-1], np.uint64)]), places - first)
                 rows.append({
                     "doc_id": batch["doc_id"][document].as_py(), "print": batch["print"][document].as_py(), "first_word": first - int(starts[document]),
                     "words": stretch.view(np.int64), "keys": np.union1d(keys, runs).view(np.int64),
