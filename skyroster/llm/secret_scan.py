@@ -4,7 +4,8 @@ Three plain patterns find assigned credentials, access keys and long hexadecimal
 strings.  Besides, the text is read for assignments in the syntaxes of common
 languages and configuration formats: names are paired with their literals, names
 assigned to names pass their literals on, and a literal counts as a secret when a
-name it reaches is a sensitive one and the literal looks like a credential.
+name it reaches is clearly sensitive, or less clearly and the literal looks like a
+credential.
 """
 
 from __future__ import annotations
@@ -24,21 +25,29 @@ ASSIGN_CHARS = 6  # of the value
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name = "text", name: 'text', "name": "text", name := text, name => text, export NAME=text
+# str, Optional[str], &'static str, string | null, Map<String, String>
+TYPE = r"""[&*]?(?:'\w++[ \t]++)?[A-Za-z_][\w.]*+(?:\[[^=\n]{0,60}\]|<[^=\n]{0,60}>)?\??"""
+# name = "text", name: 'text', "name": "text", name := text, name => text, export NAME=text, name: type = "text", name string = "text"
 PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"'`,;(){}\[\]<>]++))"""
+    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?"""
+    rf"""(?:(?:[?!]?[ \t]*+:[ \t]*+({TYPE}(?:[ \t]*+\|[ \t]*+{TYPE}){{0,4}})|[ \t]++string)[ \t]*+(?==(?![=>]|[ \t]*+\#)))?"""
+    r"""[ \t]*+(?::=|=>|=|:)[ \t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"'`,;(){}\[\]<>]++))"""
 )
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 # How strongly a word in a name tells that its value is secret.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.7, "secret": 1.0, "token": 0.8,
-    "credential": 0.9, "credentials": 0.9, "apikey": 1.0, "auth": 0.5, "bearer": 0.8, "signature": 0.5, "key": 0.4,
+    "credential": 0.9, "credentials": 0.9, "apikey": 1.0, "auth": 0.6, "bearer": 0.8, "signature": 0.6, "key": 0.6,
 }
 # With "key", these make a name as sensitive as "secret".
 KEY_OWNERS = {"api", "access", "private", "secret", "encryption", "signing", "account", "master", "client"}
-PLACEHOLDERS = {"changeme", "example", "password", "secret", "token", "none", "null", "true", "false", "undefined", "required", "optional"}
+PLACEHOLDERS = {
+    "changeme", "example", "password", "secret", "token", "none", "null", "true", "false", "undefined", "required", "optional",
+    "string", "secretstr", "varchar", "number", "integer", "boolean", "object", "unknown",  # types of declared names
+}
 THRESHOLD = 0.6
+CLEAR = 0.7  # names from this score on need no proof from the literal
 
 
 def name_score(name: str) -> float:
@@ -49,9 +58,14 @@ def name_score(name: str) -> float:
     return max((SENSITIVE.get(part, 0.0) for part in parts), default=0.0)
 
 
+def may_be_secret(literal: str) -> bool:
+    """Whether a literal is neither very short nor a phrase, a placeholder, a mask or a reference."""
+    return len(literal) >= ASSIGN_CHARS and " " not in literal and literal.lower() not in PLACEHOLDERS and literal[0] not in "$%<{" and len(set(literal)) > 1
+
+
 def literal_score(literal: str) -> float:
     """From 0 to 1, how much a literal looks like a credential rather than a word, a setting or a reference."""
-    if len(literal) < 8 or " " in literal or literal.lower() in PLACEHOLDERS or literal[0] in "$%<{":
+    if len(literal) < 8 or not may_be_secret(literal):
         return 0.0
     classes = sum(any(test(c) for c in literal) for test in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
     variety = min(1.0, len(set(literal)) / 8)
@@ -65,11 +79,15 @@ def assigned_secrets(text: str) -> list[tuple[int, int, float]]:
     for pair in PAIR.finditer(text):
         name, group = pair[1], pair.lastindex
         span = pair.span(group)
-        if group == 4 and pair[4] in constants:
-            span = constants[pair[4]]
+        if group == 5 and pair[5] in constants:
+            span = constants[pair[5]]
         constants[name] = span
-        if sensitive := name_score(name):
-            score = sensitive * literal_score(text[span[0] : span[1]])
+        if sensitive := max(name_score(name), name_score(pair[2] or "")):
+            literal = text[span[0] : span[1]]
+            called = text[span[1] : span[1] + 1] in ("(", "[")  # code that fetches a value
+            score = sensitive * literal_score(literal)
+            if sensitive >= CLEAR and not called and may_be_secret(literal):
+                score = max(score, THRESHOLD)
             if score >= THRESHOLD:
                 found[span] = max(score, found.get(span, 0.0))
     return [(*span, score) for span, score in found.items()]
