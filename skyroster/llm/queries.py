@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroster.llm import decontamination, exact_duplicates, language_id, near_duplicates, secret_scan, segmentations, sharding, token_files, url_filters, web_archives
+from skyroster.llm import decontamination, exact_duplicates, language_id, near_duplicates, secret_scan, segmentations, sharding, source_divergence, token_alignment, token_files, url_filters, web_archives
 from skyroster.session import new_output_dir
 
 # Host, start of the path, verdict.
@@ -22,6 +22,7 @@ SHARDS = 16
 TOKEN_FILE_VOCABULARY = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 END_ID = 1
 PIECE_MODEL = "piece_bpe_32k.model"  # in the same folder
+BYTE_TOKENIZER = "byte_bpe_50k.json"  # in the same folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +112,15 @@ def segmented(documents: DataFrame) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     sampled = segmentations.add_segmentations(documents.select("doc_id", "text"), model)
     return sampled.select("doc_id", F.posexplode("segmentations").alias("sample", "segmentation")).select("doc_id", "sample", "segmentation.*")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each source."""
+    return source_divergence.compare_sources(_table(spark, tables_dir, "documents"))
+
+
+def document_token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a digest of the matched groups."""
+    byte_tokenizer, piece_model = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    aligned = token_alignment.align_documents(_table(spark, tables_dir, "documents"), byte_tokenizer, piece_model)
+    return aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
