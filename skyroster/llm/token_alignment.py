@@ -41,6 +41,12 @@ A_BITS = 32  # a pair is its second id above its first
 
 # Last bytes of white space outside ASCII; letters that end alike only cost a cut.
 _WIDE_SPACE_ENDS = np.isin(np.arange(256), [0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9, 0xAF, 0x9F])
+RUN_UNITS = 1 << 13  # stretches encoded in a row
+
+
+def _may_end(last: np.ndarray) -> np.ndarray:
+    """Whether a stretch may end in a byte, with a space after it."""
+    return (last > 32) & (last != 127) & ~_WIDE_SPACE_ENDS[last]
 
 
 def split_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -54,8 +60,7 @@ def split_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data = np.frombuffer(data, np.uint8)[: starts[-1]]
     ends = starts[1:]
     cut = np.zeros(len(data) + 1, bool)
-    before = data[:-1]
-    cut[1:-1] = (data[1:] == 32) & (before > 32) & (before != 127) & ~_WIDE_SPACE_ENDS[before]
+    cut[1:-1] = (data[1:] == 32) & _may_end(data[:-1])
     cut[ends - 1] &= data[ends - 1] != 32  # a space that ends its text stays with what is before it
     cut[starts] = True
     edges = np.flatnonzero(cut)
@@ -72,7 +77,8 @@ class Alignment:
     whole: np.ndarray  # per stretch: both tokenizers give its bytes back
     n_a: np.ndarray
     n_b: np.ndarray
-    groups: list[str]
+    n_groups: np.ndarray
+    groups: pa.Array
     pairs: np.ndarray  # of all distinct stretches, one after the other
     pair_starts: np.ndarray
 
@@ -85,6 +91,28 @@ class Alignment:
         broken = np.concatenate([[0], np.cumsum(~self.whole[self.units])])
         return (broken[self.starts[1:]] == broken[self.starts[:-1]]) & (self.starts[1:] > self.starts[:-1])
 
+    def groups_of_texts(self) -> pa.Array:
+        """The groups of each text; texts that are not whole have none."""
+        joined = pc.binary_join(_lists(self.starts, self.groups.take(pa.array(self.units))), ";")
+        return pc.if_else(pa.array(self.whole_texts()), joined, "")
+
+
+def _lists(starts: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), values)
+
+
+class _Tokens:
+    """Tokens of one text, with the bytes that they stand for."""
+
+    def __init__(self, ids: list[int], bytes_of: np.ndarray, byte_starts: np.ndarray):
+        self.ids = np.array(ids, np.int64)
+        self.bytes, starts = take_runs(bytes_of, byte_starts, self.ids)
+        self.ends = starts[1:]
+
+
+def _packed(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+
 
 class Aligner:
     """Aligns the tokens of a byte-level BPE tokenizer (a) and a SentencePiece BPE model (b)."""
@@ -92,17 +120,19 @@ class Aligner:
     def __init__(self, byte_tokenizer: str, piece_model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         import sentencepiece
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_file(byte_tokenizer)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
-        self.a_lengths = [len(self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]  # one letter for each byte
+        letters = _byte_letters()
+        tokens = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in piece.lstrip("▁") for piece in pieces):
             raise ValueError("the piece model joins words, so texts cannot be cut at spaces")
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.b_lengths = [len(b) for b in self.b_bytes]
+        self.a_bytes = _packed([bytes(letters[c] for c in token) for token in tokens])
+        self.b_bytes = _packed([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        self.names = pa.array([str(i) for i in range(max(len(tokens), len(pieces)))])
 
     def align(self, texts: pa.Array) -> Alignment:
         """Align whole texts; null and empty ones have no stretches."""
@@ -110,49 +140,67 @@ class Aligner:
         units, starts = split_units(filled)
         empty = pc.equal(pc.binary_length(filled), 0).to_numpy(zero_copy_only=False)
         coded = units.dictionary_encode()
+        chosen = coded.indices.to_numpy()[np.repeat(~empty, np.diff(starts))]
+        starts = np.concatenate([[0], np.cumsum(np.where(empty, 0, np.diff(starts)))])
+
+        # Stretches are encoded many at a time, in a row, where they can follow each other ...
         distinct = coded.dictionary
-        strings = distinct.cast(pa.string()).to_pylist()
-        found_a = [x.ids for x in self.a.encode_batch_fast(strings, add_special_tokens=False)]
-        found_b = self.b.encode([s[1:] for s in strings], num_threads=1)  # the model adds the space
-        whole = np.array([
-            b"".join([self.b_bytes[i] for i in b]) == raw and sum([self.a_lengths[i] for i in a]) == len(raw)
-            for a, b, raw in zip(found_a, found_b, distinct.to_pylist(), strict=True)
-        ], bool)
-        aligned = [self._align_unit(a, b) if ok else ("", []) for a, b, ok in zip(found_a, found_b, whole, strict=True)]
-        counts = [len(pairs) for _, pairs in aligned]
-        chosen = coded.indices.to_numpy()
-        lengths = np.where(empty, 0, np.diff(starts))
+        last = np.frombuffer(b"".join([unit[-1:] for unit in distinct.to_pylist()]), np.uint8)
+        follows = _may_end(last)
+        runs = [np.flatnonzero(follows)[at : at + RUN_UNITS] for at in range(0, int(follows.sum()), RUN_UNITS)]
+        done = [self._align_run(distinct.take(pa.array(run))) for run in runs]
+        # ... and one at a time where not, or where one of a row does not come back as it was.
+        alone = [np.array([unit]) for unit in np.flatnonzero(~follows)]
+        alone += [np.array([unit]) for run, found in zip(runs, done, strict=True) if found is None for unit in run]
+        runs = [run for run, found in zip(runs, done, strict=True) if found is not None] + alone
+        done = [found for found in done if found is not None] + [self._align_run(distinct.take(pa.array(unit))) or NOT_WHOLE for unit in alone]
+
+        place = np.argsort(np.concatenate([np.zeros(0, np.int64), *runs]))  # of each distinct stretch in the results
+        joined = lambda name: np.concatenate([np.zeros(0, np.int64), *[found[name] for found in done]])
         return Alignment(
-            units=chosen[np.repeat(~empty, np.diff(starts))],
-            starts=np.concatenate([[0], np.cumsum(lengths)]),
-            whole=whole,
-            n_a=np.array([len(ids) for ids in found_a], np.int64),
-            n_b=np.array([len(ids) for ids in found_b], np.int64),
-            groups=[groups for groups, _ in aligned],
-            pairs=np.fromiter((pair for _, pairs in aligned for pair in pairs), np.int64, sum(counts)),
-            pair_starts=np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]),
+            units=place[chosen], starts=starts, whole=joined("n_links") > 0, n_a=joined("n_a"), n_b=joined("n_b"), n_groups=joined("n_groups"),
+            groups=pa.concat_arrays([pa.array([], pa.string()), *[found["groups"] for found in done]]),
+            pairs=joined("pairs"), pair_starts=np.concatenate([[0], np.cumsum(joined("n_links"))]),
         )
 
-    def _align_unit(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
-        """The groups of one stretch as text, and all its linked pairs."""
-        groups, pairs, from_a, from_b = [], [], 0, 0
-        i = j = 0
-        end_a, end_b = self.a_lengths[a[0]], self.b_lengths[b[0]]
-        while True:
-            pairs.append(b[j] << A_BITS | a[i])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_a:i + 1]))}|{','.join(map(str, b[from_b:j + 1]))}")
-                from_a, from_b = i + 1, j + 1
-                if from_a == len(a):
-                    return ";".join(groups), pairs
-                i, j = from_a, from_b
-                end_a, end_b = end_a + self.a_lengths[a[i]], end_b + self.b_lengths[b[j]]
-            elif end_a < end_b:
-                i += 1
-                end_a += self.a_lengths[a[i]]
-            else:
-                j += 1
-                end_b += self.b_lengths[b[j]]
+    def _align_run(self, units: pa.Array) -> dict[str, np.ndarray | pa.Array] | None:
+        """Numbers, groups and pairs of stretches that follow each other, or None if a tokenizer changes them."""
+        raw = b"".join(units.to_pylist())
+        text = raw.decode()
+        a = _Tokens(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, *self.a_bytes)
+        b = _Tokens(self.b.encode(text[1:]), *self.b_bytes)  # the model adds the space
+        if a.bytes.tobytes() != raw or b.bytes.tobytes() != raw:
+            return None
+        unit_ends = np.cumsum(pc.binary_length(units).to_numpy())
+        counted = lambda ends: np.diff(np.searchsorted(ends, unit_ends, side="right"), prepend=0)
+        # Between two neighbouring cuts, of either tokenizer, lies what one pair of tokens shares.
+        links = _distinct(np.concatenate([a.ends, b.ends]))
+        pairs = b.ids[np.searchsorted(b.ends, links)] << A_BITS | a.ids[np.searchsorted(a.ends, links)]
+        groups = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        listed = lambda tokens: pc.binary_join(_lists(np.concatenate([[0], np.searchsorted(tokens.ends, groups, side="right")]), self.names.take(pa.array(tokens.ids))), ",")
+        per_unit = counted(groups)
+        texts = pc.binary_join_element_wise(listed(a), listed(b), "|")
+        return {
+            "n_a": counted(a.ends), "n_b": counted(b.ends), "n_groups": per_unit, "n_links": counted(links), "pairs": pairs,
+            "groups": pc.binary_join(_lists(np.concatenate([[0], np.cumsum(per_unit)]), texts), ";"),
+        }
+
+
+_NOTHING = np.zeros(1, np.int64)
+NOT_WHOLE = {"n_a": _NOTHING, "n_b": _NOTHING, "n_groups": _NOTHING, "n_links": _NOTHING, "pairs": np.zeros(0, np.int64), "groups": pa.array([""])}
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that byte-level tokenizers write for each byte: itself if it can be printed, else one from 256 on."""
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printed]
+    return {chr(b): b for b in printed} | {chr(256 + place): b for place, b in enumerate(others)}
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values from 0 on, sorted."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
 
 
 def _count_pairs(alignment: Alignment) -> pa.RecordBatch:
@@ -160,10 +208,11 @@ def _count_pairs(alignment: Alignment) -> pa.RecordBatch:
     texts = np.repeat(np.arange(len(alignment.starts) - 1), np.diff(alignment.starts))
     whole = alignment.whole_texts()[texts]
     stretches = len(alignment.groups)
-    once = np.unique(texts[whole] * stretches + alignment.units[whole])  # each stretch once in a text
-    distinct, places = np.unique(alignment.pairs, return_inverse=True)
+    once = _distinct(texts[whole] * stretches + alignment.units[whole])  # each stretch once in a text
+    distinct = _distinct(alignment.pairs)
+    places = np.searchsorted(distinct, alignment.pairs)
     found, ends = take_runs(places, alignment.pair_starts, once % max(stretches, 1))
-    linked = np.unique(np.repeat(once // max(stretches, 1), np.diff(ends)) * len(distinct) + found)
+    linked = _distinct(np.repeat(once // max(stretches, 1), np.diff(ends)) * len(distinct) + found)
     counts = np.bincount(linked % max(len(distinct), 1), minlength=len(distinct))
     return pa.RecordBatch.from_arrays([pa.array(distinct[counts > 0]), pa.array(counts[counts > 0])], ["pair", "documents"])
 
@@ -310,12 +359,8 @@ def align_documents(documents: DataFrame, byte_tokenizer: str, piece_model: str)
                 found = aligner.align(part["text"])
                 counts, best = index.look_up(found.pairs)
                 sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[found.pair_starts])
-                groups = [
-                    ";".join([found.groups[unit] for unit in found.units[start:end]]) if whole else ""
-                    for start, end, whole in zip(found.starts[:-1], found.starts[1:], found.whole_texts(), strict=True)
-                ]
-                numbers = (found.n_a, found.n_b, np.array([g.count(";") + 1 for g in found.groups], np.int64), np.diff(found.pair_starts), sums(best), sums(counts))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *[pa.array(found.per_text(n)) for n in numbers], pa.array(groups, pa.string())],
+                numbers = (found.n_a, found.n_b, found.n_groups, np.diff(found.pair_starts), sums(best), sums(counts))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *[pa.array(found.per_text(n)) for n in numbers], found.groups_of_texts()],
                                                  ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     return documents.select("doc_id", "text").mapInArrow(align, ALIGNED)
