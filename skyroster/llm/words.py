@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-
+from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 23
 
@@ -41,7 +40,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def hash_words(words: pa.Array) -> np.ndarray:
     """64-bit hashes of the words; equal words have equal hashes."""
     coded = words.dictionary_encode()
-    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    distinct = coded.dictionary.cast(pa.binary())
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
     return hashes[coded.indices.to_numpy()]
 
 
