@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 _RAW_FIELD = r',("(?:[^"]|"")*+"?[^,]*|[^,]*)'
 # A raw field that starts with a quote: quoted content, optional closing
 # quote, and whatever follows up to the next separator.
-_QUOTED = r'^"((?:[^"]|"")*+)"?(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]|"")*+)"?(.*)\z'
 
-_INT_TEXT = r"^ *[+-]?[0-9]+ *$"
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+# Both end in \z: $ would let a line end at the end of the text pass.
+_INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 
 def csv_fields(line: Column) -> Column:

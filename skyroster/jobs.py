@@ -4,36 +4,40 @@
 (``<name>.parquet``).  Jobs that publish tables or text write them to a new
 folder under the shared checkpoint root (or to ``out_dir`` when given) and
 return the result read back from what was written, so a returned DataFrame
-never depends on recomputing the job.
+never depends on recomputing the job.  Jobs that load feeds take them from
+``feeds_dir`` when given, a folder of delivered text files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroster import schema
-from skyroster.operators import audits, estimates, forecast, network, render, reports, rotations
-from skyroster.plans import booking_replay, deliveries, dimension_load, flight_replay, keys, lines, merge
+from skyroster.operators import audits, estimates, forecast, journeys, network, quarantine, rebooking, render, reports, rotation_repairs as repairs, rotations
+from skyroster.plans import booking_replay, deliveries, dimension_load, flight_history as history, flight_replay, full_load, keys, lines, merge
 from skyroster.session import new_output_dir
 from skyroster.sources import feeds as feed_io
-from skyroster.sources.tables import Tables, read_table, read_tables, write_table
+from skyroster.sources.tables import Tables, check_new_folder, check_together, read_table, read_tables, write_table, write_tables, write_together
 
 # The passenger used when an itinerary job is run without one: the system
 # passenger that holds seats across the fleet.
 SYSTEM_PASSENGER = 500
+SEARCH_START = dt.datetime(2026, 6, 1)  # from when on journeys are searched
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return read_tables(spark, tables_dir)
 
 
-def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return feed_io.read_feed(spark, tables_dir, name)
+def _feed(spark: SparkSession, tables_dir: str, name: str, feeds_dir: str | None = None) -> DataFrame:
+    return feed_io.feed_of_files(spark, feeds_dir, name) if feeds_dir else feed_io.read_feed(spark, tables_dir, name)
 
 
-def _feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: _feed(spark, tables_dir, name) for name in schema.FEEDS}
+def _feeds(spark: SparkSession, tables_dir: str, feeds_dir: str | None = None) -> dict[str, DataFrame]:
+    return {name: _feed(spark, tables_dir, name, feeds_dir) for name in schema.FEEDS}
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, tables_dir: str, out_dir: str | None) -> DataFrame:
@@ -174,6 +178,40 @@ def aircraft_ground_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rotations.aircraft_ground_times(_t(spark, tables_dir).flights)
 
 
+def rotation_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.rotation_repairs(_t(spark, tables_dir).flights)
+
+
+# -- repairs and plans ---------------------------------------------------------
+
+def quarantine_stored_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the consistent rows of all tables, and the quarantined ones apart; return why each row is quarantined.
+
+    Below the new folder, ``faults`` lists the broken rules, ``quarantine`` holds the
+    condemned rows in full and ``tables`` the five consistent tables.
+    """
+    target = (out_dir or new_output_dir(spark, "quarantine")).rstrip("/")
+    check_new_folder(target, tables_dir)
+    t = _t(spark, tables_dir)
+    quarantine.faults(t).write.parquet(f"{target}/faults")
+    found = spark.read.schema(quarantine.FAULTS_SCHEMA).parquet(f"{target}/faults")
+    kept, condemned = quarantine.split_rows(t, found)
+    write_tables(condemned, f"{target}/quarantine", tables_dir)
+    write_together(spark, kept.as_dict(), f"{target}/tables", tables_dir)
+    return found
+
+
+def rebook_overbooked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rebooking.rebook_overbooked(t.flights, t.aircraft, t.reservations)
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str, start: dt.datetime = SEARCH_START) -> DataFrame:
+    t = _t(spark, tables_dir)
+    flights = journeys.bookable_flights(t.flights, t.airports, t.aircraft, t.reservations)
+    return journeys.earliest_arrivals(flights, start, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 # -- reports -----------------------------------------------------------------
 
 def flight_board(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,20 +396,21 @@ def aircraft_feed_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  _feed(spark, tables_dir, "aircraft_feed"))
 
 
-def load_airport_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    loaded = dimension_load.load_airport_feed(_t(spark, tables_dir).airports, _feed(spark, tables_dir, "airport_feed"))
-    return _publish(spark, loaded, "airports", tables_dir, out_dir)
+def load_airport_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      feeds_dir: str | None = None) -> DataFrame:
+    feed = _feed(spark, tables_dir, "airport_feed", feeds_dir)
+    return _publish(spark, dimension_load.load_airports(_t(spark, tables_dir).airports, feed).table, "airports", tables_dir, out_dir)
 
 
-def load_aircraft_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    loaded = dimension_load.load_aircraft_feed(_t(spark, tables_dir).aircraft,
-                                               _feed(spark, tables_dir, "aircraft_feed"))
-    return _publish(spark, loaded, "aircraft", tables_dir, out_dir)
+def load_aircraft_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       feeds_dir: str | None = None) -> DataFrame:
+    feed = _feed(spark, tables_dir, "aircraft_feed", feeds_dir)
+    return _publish(spark, dimension_load.load_aircraft(_t(spark, tables_dir).aircraft, feed).table, "aircraft", tables_dir, out_dir)
 
 
-def _booking_replay(spark: SparkSession, tables_dir: str) -> booking_replay.BookingReplay:
+def _booking_replay(spark: SparkSession, tables_dir: str, feeds_dir: str | None = None) -> booking_replay.BookingReplay:
     t = _t(spark, tables_dir)
-    return booking_replay.replay_booking_log(_feed(spark, tables_dir, "booking_log"), t.reservations,
+    return booking_replay.replay_booking_log(_feed(spark, tables_dir, "booking_log", feeds_dir), t.reservations,
                                              t.passengers, t.flights, t.aircraft)
 
 
@@ -384,26 +423,33 @@ def booking_log_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _booking_replay(spark, tables_dir).rejections
 
 
-def apply_booking_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def _publish_bookings(spark: SparkSession, passengers: DataFrame, reservations: DataFrame, tables_dir: str,
+                      out_dir: str | None) -> DataFrame:
+    """Write passengers and reservations to a new folder, together or not at all; return the reservations."""
+    target = out_dir or new_output_dir(spark, "bookings")
+    write_together(spark, {"passengers": passengers, "reservations": reservations}, target, tables_dir)
+    return read_table(spark, check_together(spark, target), "reservations")
+
+
+def apply_booking_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      feeds_dir: str | None = None) -> DataFrame:
     """Replay the booking log; write passengers and reservations together."""
     t = _t(spark, tables_dir)
-    replay = _booking_replay(spark, tables_dir)
-    target = out_dir or new_output_dir(spark, "bookings")
-    write_table(booking_replay.applied_passengers(replay, t.passengers), target, "passengers", tables_dir)
-    write_table(booking_replay.applied_reservations(replay, t.reservations), target, "reservations", tables_dir)
-    return read_table(spark, target, "reservations")
+    replay = _booking_replay(spark, tables_dir, feeds_dir)
+    return _publish_bookings(spark, booking_replay.applied_passengers(replay, t.passengers),
+                             booking_replay.applied_reservations(replay, t.reservations), tables_dir, out_dir)
 
 
 def booking_log_passengers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Passengers after the booking log replay (both tables are written)."""
     target = out_dir or new_output_dir(spark, "bookings")
     apply_booking_log(spark, tables_dir, target)
-    return read_table(spark, target, "passengers")
+    return read_table(spark, check_together(spark, target), "passengers")
 
 
-def _flight_replay(spark: SparkSession, tables_dir: str) -> flight_replay.FlightReplay:
+def _flight_replay(spark: SparkSession, tables_dir: str, feeds_dir: str | None = None) -> flight_replay.FlightReplay:
     t = _t(spark, tables_dir)
-    return flight_replay.replay_flight_log(_feed(spark, tables_dir, "flight_log"), t.flights, t.airports,
+    return flight_replay.replay_flight_log(_feed(spark, tables_dir, "flight_log", feeds_dir), t.flights, t.airports,
                                            t.aircraft, t.reservations)
 
 
@@ -416,13 +462,33 @@ def flight_log_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flight_replay(spark, tables_dir).rejections
 
 
-def apply_flight_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_flight_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     feeds_dir: str | None = None) -> DataFrame:
     """Replay the flight log; write the new flights table to a new folder."""
     t = _t(spark, tables_dir)
-    replay = _flight_replay(spark, tables_dir)
+    replay = _flight_replay(spark, tables_dir, feeds_dir)
     return _publish(spark, flight_replay.applied_flights(replay, t.flights), "flights", tables_dir, out_dir)
 
 
+def flight_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every flight, with the files that brought and ended it, written to a new folder."""
+    target = out_dir or new_output_dir(spark, "flight-history")
+    check_new_folder(target, tables_dir)
+    history.flight_history(_flight_replay(spark, tables_dir), _t(spark, tables_dir).flights).write.parquet(target)
+    return spark.read.schema(history.VERSIONS_SCHEMA).parquet(target)
+
+
+def load_all_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None, feeds_dir: str | None = None) -> DataFrame:
+    """Bring all tables up to date from all four feeds; return the new flight board.
+
+    The five new tables and the list of refused files are written to a new folder, which
+    counts only once all of them are there.
+    """
+    target = out_dir or new_output_dir(spark, "airline")
+    t = full_load.load_all_feeds(spark, _t(spark, tables_dir), _feeds(spark, tables_dir, feeds_dir), target, tables_dir)
+    return reports.flight_board(t.flights, t.airports, t.aircraft, t.reservations)
+
+
 # -- resumable replays -------------------------------------------------------
 
 def progress_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -467,10 +533,8 @@ def resume_booking_log(spark: SparkSession, tables_dir: str, progress_dir: str |
     replay = booking_replay.replay_booking_log(_feed(spark, tables_dir, "booking_log"), t.reservations,
                                                t.passengers, t.flights, t.aircraft, budget or DEFAULT_BUDGET,
                                                Progress(spark, folder), stop_after)
-    target = out_dir or new_output_dir(spark, "bookings")
-    write_table(booking_replay.applied_passengers(replay, t.passengers), target, "passengers", tables_dir)
-    write_table(booking_replay.applied_reservations(replay, t.reservations), target, "reservations", tables_dir)
-    return read_table(spark, target, "reservations")
+    return _publish_bookings(spark, booking_replay.applied_passengers(replay, t.passengers),
+                             booking_replay.applied_reservations(replay, t.reservations), tables_dir, out_dir)
 
 
 # -- streaming ---------------------------------------------------------------
@@ -506,10 +570,7 @@ def stream_booking_log(spark: SparkSession, tables_dir: str, state_dir: str | No
     from skyroster.streaming import jobs as streams
     reservations, passengers, _ = streams.stream_booking_log(
         spark, tables_dir, _t(spark, tables_dir), _stream_state(spark, "stream_booking_log", tables_dir, state_dir))
-    target = out_dir or new_output_dir(spark, "bookings")
-    write_table(passengers, target, "passengers", tables_dir)
-    write_table(reservations, target, "reservations", tables_dir)
-    return read_table(spark, target, "reservations")
+    return _publish_bookings(spark, passengers, reservations, tables_dir, out_dir)
 
 
 def stream_flight_log(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

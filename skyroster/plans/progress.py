@@ -20,6 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyroster.storage import list_names, path_exists
+
 VERDICTS_SCHEMA = "batch_id long, accepted boolean, first_bad_line int, rule string"
 
 
@@ -27,29 +29,6 @@ class StopRequested(RuntimeError):
     """Raised when a run stops on purpose after a number of blocks."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    if not path_exists(spark, path):
-        return []
-    fs, hpath = _fs(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
 class Progress:
     """Committed block verdicts of one replay, kept under ``folder``."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyroster import schema
 from skyroster.functions.fields import csv_fields, field, parse_flag, parse_int, parse_long, parse_time
+from skyroster.storage import path_exists
 
 FEED_KEY = ["batch_id", "line_no"]
 
@@ -45,6 +46,16 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
         "feed", "batch_id", (F.col("before") + F.col("within")).cast("int").alias("line_no"), "received_at", "line")
 
 
+def feed_of_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One feed's rows from a folder of delivered text files, as every feed job takes them.
+
+    Only that feed's files are read; a folder without any gives an empty feed.
+    """
+    if not path_exists(spark, f"{folder.rstrip('/')}/feed={name}"):
+        return spark.createDataFrame([], schema.FEED)
+    return read_feed_files(spark, folder).filter(F.col("feed") == name).drop("feed")
+
+
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per ``(batch_id, line_no)``; repeated deliveries count once.
 

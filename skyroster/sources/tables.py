@@ -2,6 +2,9 @@
 
 A change never overwrites the table it read: results are written to a new
 folder the caller names, which must not lie inside the folder being read.
+
+Tables that change together are written to one folder and count once a marker is there.
+A run that stops before leaves a folder without one, and the old tables stay as they are.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroster import schema
+from skyroster.storage import create_marker, path_exists
+
+TOGETHER = "_TOGETHER"  # the marker of a folder whose tables are all written
 
 
 @dataclass(frozen=True)
@@ -81,3 +87,26 @@ def write_tables(tables: Tables | dict[str, DataFrame], out_dir: str, *inputs: s
     check_new_folder(out_dir, *inputs)
     for name, df in items.items():
         write_table(df, out_dir, name)
+
+
+def finish_together(spark: SparkSession, out_dir: str) -> None:
+    """Declare that all tables of a new folder are written; from now on they count."""
+    create_marker(spark, f"{out_dir.rstrip('/')}/{TOGETHER}")
+
+
+def write_together(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, *inputs: str) -> None:
+    """Write several tables that only count together."""
+    write_tables(tables, out_dir, *inputs)
+    finish_together(spark, out_dir)
+
+
+def check_together(spark: SparkSession, folder: str) -> str:
+    """``folder``, if its tables were all written."""
+    if not path_exists(spark, f"{folder.rstrip('/')}/{TOGETHER}"):
+        raise ValueError(f"the tables in {folder!r} are not complete")
+    return folder
+
+
+def read_together(spark: SparkSession, folder: str) -> Tables:
+    """All five tables of a folder in which they were written together."""
+    return read_tables(spark, check_together(spark, folder))

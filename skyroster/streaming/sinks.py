@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroster import schema
-from skyroster.plans.progress import is_folder, list_names, path_exists
+from skyroster.storage import is_folder, list_names, path_exists
 
 
 def feed_stream(spark: SparkSession, path: str, feed: str | None = None,
