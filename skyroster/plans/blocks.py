@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Default block size in lines: large enough to amortise one Spark job per
@@ -35,6 +35,14 @@ def block_bounds(lines: DataFrame, budget: int = DEFAULT_BUDGET) -> list[int]:
     return sorted(set(int(b) for b in lines.approxQuantile("batch_id", probs, 1.0 / (4 * k))))
 
 
+def block_of(batch: Column, bounds: list[int]) -> Column:
+    """The block that a file lies in: the number of bounds below it."""
+    if not bounds:
+        return F.lit(0)
+    marks = F.array(*[F.lit(b).cast("bigint") for b in bounds])
+    return F.size(F.filter(marks, lambda x: x < batch))
+
+
 def assign_blocks(lines: DataFrame, budget: int = DEFAULT_BUDGET,
                   bounds: list[int] | None = None) -> tuple[DataFrame, list[int]]:
     """Add ``block_id`` (0-based, in batch order); also return the block ids in use.
@@ -43,10 +51,5 @@ def assign_blocks(lines: DataFrame, budget: int = DEFAULT_BUDGET,
     """
     if bounds is None:
         bounds = block_bounds(lines, budget)
-    if bounds:
-        marks = F.array(*[F.lit(b).cast("bigint") for b in bounds])
-        block = F.size(F.filter(marks, lambda x: x < F.col("batch_id")))
-    else:
-        block = F.lit(0)
-    out = lines.withColumn("block_id", block.cast("int"))
+    out = lines.withColumn("block_id", block_of(F.col("batch_id"), bounds).cast("int"))
     return out, list(range(len(bounds) + 1))

@@ -7,6 +7,10 @@ on shared storage:
   exactly the same blocks;
 * ``blocks/<b>-<attempt>``: the verdicts of block ``b``.
 
+Files may arrive that committed blocks have passed over.  The replay then starts again
+from the first of them, in ``restarts/<n>_<batch>_<attempt>``: a folder like the first one
+that also holds the ``known`` verdicts of all earlier files.
+
 Each write goes to a new folder, which counts once Spark has marked it complete;
 what a stopped run left half-written is ignored.  A block's verdicts are final
 because they depend only on earlier blocks, so of two complete attempts either
@@ -16,10 +20,12 @@ will do.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyroster.plans.blocks import block_of
 from skyroster.storage import list_names, path_exists
 
 VERDICTS_SCHEMA = "batch_id long, accepted boolean, first_bad_line int, rule string"
@@ -34,7 +40,40 @@ class Progress:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.root = self.folder = folder.rstrip("/")
+        self.known: DataFrame | None = None
+        self.from_batch: int | None = None
+        restarts = [name for name in sorted(list_names(spark, f"{self.root}/restarts"))
+                    if path_exists(spark, f"{self.root}/restarts/{name}/known/_SUCCESS")]
+        if restarts:
+            self._enter(restarts[-1])
+
+    def _enter(self, restart: str) -> None:
+        self.folder = f"{self.root}/restarts/{restart}"
+        self.known = self.spark.read.schema(VERDICTS_SCHEMA).parquet(f"{self.folder}/known")
+        self.from_batch = int(restart.split("_")[1])
+
+    def catch_up(self, files: DataFrame) -> tuple[DataFrame | None, int | None]:
+        """Verdicts that hold, and the first file to judge after them (both None to judge all).
+
+        ``files`` has the batch_id of every file with lines.
+        """
+        decided, committed = self.decided(), list(self.committed())
+        verdicts = [part for part in (self.known, decided) if part is not None]
+        if verdicts:
+            decided = reduce(DataFrame.unionByName, verdicts)
+            batch = F.col("batch_id")
+            bounds = self.bounds(list) if committed else []
+            passed = block_of(batch, bounds).isin(committed)
+            if self.from_batch is not None:
+                passed = passed | (batch < self.from_batch)
+            missed = files.filter(passed).join(decided, "batch_id", "left_anti").agg(F.min("batch_id")).first()[0]
+            if missed is not None:
+                number = len(list_names(self.spark, f"{self.root}/restarts"))
+                restart = f"{number:06d}_{missed}_{uuid.uuid4().hex[:12]}"
+                decided.filter(batch < missed).write.parquet(f"{self.root}/restarts/{restart}/known")
+                self._enter(restart)
+        return self.known, self.from_batch
 
     def _complete(self, kind: str) -> list[str]:
         return [name for name in sorted(list_names(self.spark, f"{self.folder}/{kind}"))
@@ -72,7 +111,10 @@ def run_blocks(blocks: list[int], judge, progress: Progress | None = None,
     is committed.  ``stop_after`` stops the run after that many new blocks.
     ``known`` holds verdicts already decided for files before the blocks.
     """
-    decided = progress.decided() if progress else known
+    decided = known
+    committed = progress.decided() if progress else None
+    if committed is not None:
+        decided = committed if known is None else known.unionByName(committed)
     done = set(progress.committed()) if progress else set()
     new = 0
     for b in blocks:
@@ -95,7 +137,7 @@ def run_blocks(blocks: list[int], judge, progress: Progress | None = None,
 def final_verdicts(files: DataFrame, decided: DataFrame) -> DataFrame:
     """One verdict per file; files without non-empty lines are accepted.
 
-    A file that came after its block was judged has no verdict and is not accepted.
+    A file without a verdict is not accepted.
     """
     return (files.join(decided, "batch_id", "left")
             .select("batch_id", F.coalesce("accepted", F.col("lines") == 0).alias("accepted"),
