@@ -11,6 +11,7 @@ never depends on recomputing the job.  Jobs that load feeds take them from
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -481,7 +482,7 @@ def flight_history(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def load_all_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None, feeds_dir: str | None = None) -> DataFrame:
     """Bring all tables up to date from all four feeds; return the new flight board.
 
-    The five new tables and the list of refused files are written to a new folder, which
+    The five new tables and what became of every file are written to a new folder, which
     counts only once all of them are there.
     """
     target = out_dir or new_output_dir(spark, "airline")
@@ -489,6 +490,21 @@ def load_all_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return reports.flight_board(t.flights, t.airports, t.aircraft, t.reservations)
 
 
+def load_deliveries(spark: SparkSession, tables_dir: str, deliveries: list[str], out_dirs: list[str] | None = None) -> DataFrame:
+    """Load one folder of delivered text files after the other; return what became of every file.
+
+    Each run starts from the tables that the run before wrote and writes new ones, to a
+    folder of its own.  A file that was refused isn't tried again.  ``run`` counts from 1.
+    """
+    results = []
+    for run, folder in enumerate(deliveries, 1):
+        target = out_dirs[run - 1] if out_dirs else new_output_dir(spark, f"airline-{run}")
+        full_load.load_all_feeds(spark, _t(spark, tables_dir), _feeds(spark, tables_dir, folder), target, tables_dir)
+        results.append(full_load.loaded_files(spark, target).select("feed", "batch_id", F.lit(run).alias("run"), "accepted", "first_bad_line"))
+        tables_dir = target
+    return reduce(DataFrame.unionByName, results)
+
+
 # -- resumable replays -------------------------------------------------------
 
 def progress_folder(spark: SparkSession, job: str, tables_dir: str) -> str:

@@ -1035,3 +1035,29 @@ def _trip_row(p, trip):
     return (p, trip[0]["flight_id"], trip[0]["source_airport"], trip[-1]["destination_airport"], len(trip),
             trip[0]["departure_time"], trip[-1]["arrival_time"],
             _minutes(trip[0]["departure_time"], trip[-1]["arrival_time"]))
+
+
+FLIGHT_COLUMNS = ["flight_id", "airline", "source_airport", "destination_airport", "departure_time", "arrival_time", "aircraft_id"]
+
+
+def table(rows, columns):
+    return [dict(zip(columns, row, strict=True)) for row in rows]
+
+
+def update_all(d):
+    """Apply all four feeds in turn to ``d``; (feed, batch, accepted, first bad line) of every file."""
+    files = []
+    add = lambda feed, verdicts: files.extend((feed, *verdict[:3]) for verdict in verdicts)
+    d.airports, verdicts = load_dimension(d, "airport_feed")
+    d.airports = table(d.airports, ["iata", "airport_name", "country", "international_status"])
+    add("airport_feed", verdicts)
+    d.aircraft, verdicts = load_dimension(d, "aircraft_feed")
+    d.aircraft = table(d.aircraft, ["aircraft_id", "airline", "model", "capacity"])
+    add("aircraft_feed", verdicts)
+    flights, verdicts, _ = replay_flights(d)
+    d.flights = table(flights, FLIGHT_COLUMNS)
+    add("flight_log", verdicts)
+    held, names, verdicts, _ = replay_bookings(d)
+    d.reservations, d.passengers = table(held, ["passenger_id", "flight_id"]), table(names.items(), ["passenger_id", "passenger_name"])
+    add("booking_log", verdicts)
+    return files

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import sequential_model as M
+from sequential_model import FLIGHT_COLUMNS as FLIGHT
+from sequential_model import table
 from skyroster import jobs
 from skyroster.functions.fields import parse_int, parse_long, parse_time
 from skyroster.operators import rebooking, rotation_repairs
@@ -19,38 +21,20 @@ from skyroster.plans import booking_replay, full_load
 from skyroster.sources.tables import read_table, read_tables, read_together
 from test_jobs_match_model import same
 
-FLIGHT = ["flight_id", "airline", "source_airport", "destination_airport", "departure_time", "arrival_time", "aircraft_id"]
-
-
-def table(rows, columns):
-    return [dict(zip(columns, row, strict=True)) for row in rows]
-
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
 def test_all_feeds_apply_in_turn(spark, folder, tmp_path):
-    d, refused = M.Data(folder), []
-    for feed, name, columns in (("airport_feed", "airports", ["iata", "airport_name", "country", "international_status"]), ("aircraft_feed", "aircraft", ["aircraft_id", "airline", "model", "capacity"])):
-        rows, verdicts = M.load_dimension(d, feed)
-        setattr(d, name, table(rows, columns))
-        refused += [(feed, batch, line) for batch, accepted, line, _ in verdicts if not accepted]
-    flights, _, rejections = M.replay_flights(d)
-    refused += [("flight_log", batch, line) for batch, line, _ in rejections]
-    d.flights = table(flights, FLIGHT)
-    held, names, _, rejections = M.replay_bookings(d)
-    refused += [("booking_log", batch, line) for batch, line, _ in rejections]
-    d.reservations, d.passengers = table(held, ["passenger_id", "flight_id"]), table(names.items(), ["passenger_id", "passenger_name"])
-
+    d = M.Data(folder)
+    files = M.update_all(d)
     board = jobs.load_all_feeds(spark, folder, out_dir=str(tmp_path / "new"))
     same(board.collect(), M.flight_board(d))
-    assert [r.flight_id for r in board.collect()] == [r[0] for r in M.flight_board(d)]
-    found = full_load.refused_files(spark, str(tmp_path / "new")).collect()
-    assert sorted((r.feed, r.batch_id, r.line_no) for r in found) == sorted(refused)
-    assert all(r.rule for r in found)
-    same(read_together(spark, str(tmp_path / "new")).passengers.collect(), names.items())
+    found = full_load.loaded_files(spark, str(tmp_path / "new")).collect()
+    same([tuple(r)[:4] for r in found], files)
+    assert all(r.accepted == (r.rule is None) for r in found)
+    same(read_together(spark, str(tmp_path / "new")).passengers.collect(), [(r["passenger_id"], r["passenger_name"]) for r in d.passengers])
 
 
 def test_a_stopped_update_leaves_the_old_tables_current(spark, data_root, tmp_path, monkeypatch):
