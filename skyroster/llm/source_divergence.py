@@ -29,7 +29,8 @@ TOP_TERMS = 50
 UNIT = 1_000_000_000
 ADDED = 5  # to every count
 BLOCK_TERMS = 1 << 16  # terms, on average, that one merge holds of each source
-TEXT_BYTES = 1 << 24
+TEXT_BYTES = 1 << 23  # of texts counted together
+BATCH_ROWS = 1 << 15  # of counts handed to Spark at a time
 
 # What each byte of a text becomes: A-Z in lower case, other ASCII but letters a space; bytes of other characters stay.
 _TERM_BYTES = np.array([b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], np.uint8)
@@ -65,7 +66,8 @@ def count_terms(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=TEXT_BYTES):
-                yield _count_slice(part["lang"], part["source"], part["text"])
+                counts = _count_slice(part["lang"], part["source"], part["text"])
+                yield from (counts.slice(at, BATCH_ROWS) for at in range(0, counts.num_rows, BATCH_ROWS))
 
     counted = documents.mapInArrow(count, "lang string, source string, term string, count long, documents long")
     return counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
