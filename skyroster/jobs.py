@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyroster import schema
 from skyroster.operators import audits, estimates, forecast, journeys, network, quarantine, rebooking, render, reports, rotation_repairs as repairs, rotations
-from skyroster.plans import booking_replay, deliveries, dimension_load, flight_history as history, flight_replay, full_load, keys, lines, merge
+from skyroster.plans import booking_replay, deliveries, dimension_load, flight_history as history, flight_replay, full_load, keys, leg_lives, lines, merge
 from skyroster.session import new_output_dir
 from skyroster.sources import feeds as feed_io
 from skyroster.sources.tables import Tables, check_new_folder, check_together, read_table, read_tables, write_table, write_tables, write_together
@@ -348,8 +348,8 @@ def missing_booking_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interior_delete_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flight_replay.interior_delete_requests(_feed(spark, tables_dir, "flight_log"),
-                                                  _t(spark, tables_dir).flights)
+    return leg_lives.interior_delete_requests(_feed(spark, tables_dir, "flight_log"),
+                                              _t(spark, tables_dir).flights)
 
 
 def booked_flight_delete_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

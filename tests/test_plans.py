@@ -19,7 +19,7 @@ PLAIN_JOBS = [
     "route_load_factors", "airline_summary", "airport_daily_traffic", "top_routes_by_bookings",
     "passenger_connections", "passenger_double_bookings", "approx_passengers_per_airport",
     "approx_duration_percentiles", "register_new_passengers", "missing_flight_deletes", "missing_booking_deletes",
-    "booked_flight_delete_requests", "undersized_aircraft_updates", "full_flight_requests", "name_conflicts",
+    "interior_delete_requests", "booked_flight_delete_requests", "undersized_aircraft_updates", "full_flight_requests", "name_conflicts",
 ]
 
 
@@ -38,11 +38,6 @@ def test_no_all_pairs_joins_and_no_python(spark, data_root, name):
         assert operator not in text, f"{name}: {operator}"
 
 
-def test_rotation_replay_is_the_only_python_in_interior_deletes(spark, data_root):
-    text = plan(jobs.interior_delete_requests(spark, os.path.join(data_root, "sf0.001")))
-    assert "FlatMapGroupsInPandas" in text and "BatchEvalPython" not in text
-
-
 def test_board_reads_only_needed_columns(spark, data_root):
     text = plan(jobs.flight_board(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<flight_id:bigint>" in text
