@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from skyroster.llm.words import hash_runs, hash_words, slices, split_words, spread
 from skyroster.session import new_output_dir
 
-MOST_WORDS = 64  # longer ones are searched by passages of PART_WORDS, a new one every PART_STEP words
-PART_WORDS, PART_STEP = 32, 8
+PART_WORDS, PART_STEP = 32, 8  # longer texts are searched by passages of so many words, a new one every few words
+MOST_WORDS = 64  # texts up to here are also searched whole, as edits spread over all of a text may leave no passage alike
 EDITS = 0.2  # share of a passage's words that may be inserted, removed or replaced
 
 WALKS = 12
@@ -72,11 +72,10 @@ def edit_distance_within(passage: np.ndarray, words: np.ndarray) -> tuple[int, i
 
 
 def cut(words: np.ndarray) -> list[np.ndarray]:
-    """The passages that stand for a benchmark text; those of a long one overlap, so that any long excerpt holds one."""
-    if len(words) <= MOST_WORDS:
-        return [words]
+    """The passages that stand for a benchmark text; those of a long one overlap, so that any excerpt of 40 words holds one."""
+    whole = [words] if len(words) <= MOST_WORDS else []
     last = len(words) - PART_WORDS
-    return [words[start : start + PART_WORDS] for start in [*range(0, last, PART_STEP), last]]
+    return whole + ([words[start : start + PART_WORDS] for start in [*range(0, last, PART_STEP), last]] if last > 0 else [])
 
 
 def split_runs(count: int) -> list[tuple[int, int]]:
@@ -139,7 +138,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark items: doc_id, print, item_id, edits and similarity.
 
     A document holds an item when a passage of it occurs with edits to at most ``EDITS``
-    of its words; texts under five words are found as exact copies only.  ``print`` is the document text's hash, which tells rows of equal or
+    of its words; texts under five words are found as exact copies only.  Documents of any
+    length are searched whole.  ``print`` is the document text's hash, which tells rows of equal or
     null doc_id apart.  The result has the item's best passage in the document.  Words
     are lower-cased (A-Z) and parted by white space.  Null or blank texts hold nothing;
     an empty benchmark gives an empty result.

@@ -57,7 +57,7 @@ def test_planted_passages_are_found(spark):
 
 
 def test_excerpts_of_long_items_are_found(spark):
-    items = {length: _words(length) for length in (65, 100, 128, 300)}
+    items = {length: _words(length) for length in (40, 47, 50, 60, 64, 65, 100, 128, 300)}
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
     rows, planted = [], set()
     for item, words in items.items():
