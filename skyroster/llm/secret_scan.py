@@ -11,6 +11,7 @@ credential.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,14 +26,21 @@ ASSIGN_CHARS = 6  # of the value
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# str, Optional[str], &'static str, string | null, Map<String, String>
+# str, Optional[str], &'static str, string | null, Map<String, String>; with up to 60 characters in brackets and five
+# alternatives, so that long lines are read in linear time.  Behind a longer type, the literal is not found.
 TYPE = r"""[&*]?(?:'\w++[ \t]++)?[A-Za-z_][\w.]*+(?:\[[^=\n]{0,60}\]|<[^=\n]{0,60}>)?\??"""
-# name = "text", name: 'text', "name": "text", name := text, name => text, export NAME=text, name: type = "text", name string = "text"
+# name = "text", name: 'text', "name": "text", name := text, name => text, export NAME=text, name: type = "text", name string = "text",
+# table["name"] = "text", name = """text"""
 PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?"""
+    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?"""
     rf"""(?:(?:[?!]?[ \t]*+:[ \t]*+({TYPE}(?:[ \t]*+\|[ \t]*+{TYPE}){{0,4}})|[ \t]++string)[ \t]*+(?==(?![=>]|[ \t]*+\#)))?"""
-    r"""[ \t]*+(?::=|=>|=|:)[ \t]*+(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"'`,;(){}\[\]<>]++))"""
+    r"""[ \t]*+(?::=|=>|=|:)[ \t]*+(?:"{3}([^"\n]*+)"{3}|'{3}([^'\n]*+)'{3}|"([^"\n]*+)"|'([^'\n]*+)'|([^\s"'`,;(){}\[\]<>]++))"""
 )
+BARE = PAIR.groups  # the group of a literal without quotes, which may be a name
+# The next part of a string that is put together: "te" + "xt", "te" . "xt", "te" "xt"
+JOINED = re.compile(r"""["'](?:\s*+[+.]\s*+|[ \t]++(?:\\\n[ \t]*+)?)["']([^"'\n]*+)(?=["'])""")
+# Entries that tell name and value apart: <add key="name" value="text"/>, {"name": "name", "value": "text"}
+LABELS = {"name", "key"}
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 # How strongly a word in a name tells that its value is secret.
@@ -46,6 +54,11 @@ PLACEHOLDERS = {
     "changeme", "example", "password", "secret", "token", "none", "null", "true", "false", "undefined", "required", "optional",
     "string", "secretstr", "varchar", "number", "integer", "boolean", "object", "unknown",  # types of declared names
 }
+# Times, dates and paths of plain words, which names like "pass" and "pwd" hold too.
+SETTING = re.compile(
+    r"(?:\d{4}-\d\d-\d\d)?[T ]?(?:\d\d?:\d\d(?::\d\d(?:\.\d+)?)?Z?)?"
+    r"|(?:~|\.\.?|[A-Za-z]:)?(?:[/\\][.A-Za-z][a-z._-]*+\d{0,4})++[/\\]?"
+)
 THRESHOLD = 0.6
 CLEAR = 0.7  # names from this score on need no proof from the literal
 
@@ -59,8 +72,10 @@ def name_score(name: str) -> float:
 
 
 def may_be_secret(literal: str) -> bool:
-    """Whether a literal is neither very short nor a phrase, a placeholder, a mask or a reference."""
-    return len(literal) >= ASSIGN_CHARS and " " not in literal and literal.lower() not in PLACEHOLDERS and literal[0] not in "$%<{" and len(set(literal)) > 1
+    """Whether a literal is neither very short nor a phrase, a placeholder, a mask, a reference, a time or a path."""
+    if len(literal) < ASSIGN_CHARS or " " in literal or literal.lower() in PLACEHOLDERS or literal[0] in "$%<{":
+        return False
+    return len(set(literal)) > 1 and not SETTING.fullmatch(literal)
 
 
 def literal_score(literal: str) -> float:
@@ -72,23 +87,67 @@ def literal_score(literal: str) -> float:
     return variety * (0.4, 0.8, 1.0, 1.0)[max(classes, 1) - 1]
 
 
+@dataclass
+class Literal:
+    """A literal's place in the text, and what it says once its parts are joined."""
+
+    start: int
+    end: int
+    value: str
+    bare: bool  # without quotes, so it may be a name
+
+
+def read_literal(text: str, pair: re.Match) -> Literal:
+    """The literal of a pair, with all further parts that are joined to it."""
+    start, end = pair.span(pair.lastindex)
+    parts, bare = [text[start:end]], pair.lastindex == BARE
+    while not bare and (more := JOINED.match(text, end)):
+        parts.append(more[1])
+        end = more.end()
+    return Literal(start, end, "".join(parts), bare)
+
+
+def read_pairs(text: str) -> list[tuple[str, str, Literal]]:
+    """Assigned names with their declared types and the literals they get, directly or by way of other names."""
+    pairs: list[tuple[str, str, Literal]] = []
+    constants: dict[str, Literal] = {}  # each name's literal so far
+    label, read_to = "", 0
+    for pair in PAIR.finditer(text):
+        if pair.start() < read_to:  # inside a string put together
+            continue
+        name, literal = pair[1], read_literal(text, pair)
+        read_to = literal.end
+        if name.lower() == "value" and label:
+            name = label
+            pairs.pop()  # the label is no secret
+        label = literal.value if name.lower() in LABELS else ""
+        if literal.bare:
+            literal = constants.get(literal.value, literal)
+        constants[name] = literal
+        pairs.append((name, pair[2] or "", literal))
+
+    # Names not defined before their use take the next definition after it.
+    later: dict[str, Literal] = {}
+    for place in range(len(pairs) - 1, -1, -1):
+        name, declared, literal = pairs[place]
+        if literal.bare:
+            literal = later.get(literal.value, literal)
+            pairs[place] = name, declared, literal
+        later[name] = literal
+    return pairs
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int, float]]:
-    """Start, end and score of literals that sensitive names are given, directly or by way of other names."""
-    constants: dict[str, tuple[int, int]] = {}  # each name's literal so far
+    """Start, end and score of literals that sensitive names are given."""
     found: dict[tuple[int, int], float] = {}
-    for pair in PAIR.finditer(text):
-        name, group = pair[1], pair.lastindex
-        span = pair.span(group)
-        if group == 5 and pair[5] in constants:
-            span = constants[pair[5]]
-        constants[name] = span
-        if sensitive := max(name_score(name), name_score(pair[2] or "")):
-            literal = text[span[0] : span[1]]
-            called = text[span[1] : span[1] + 1] in ("(", "[")  # code that fetches a value
-            score = sensitive * literal_score(literal)
-            if sensitive >= CLEAR and not called and may_be_secret(literal):
+    for name, declared, literal in read_pairs(text):
+        if sensitive := max(name_score(name), name_score(declared)):
+            called = text[literal.end : literal.end + 1] in ("(", "[")  # code that fetches a value
+            score = sensitive * literal_score(literal.value)
+            if sensitive >= CLEAR and not called and may_be_secret(literal.value):
                 score = max(score, THRESHOLD)
             if score >= THRESHOLD:
+                span = literal.start, literal.end
                 found[span] = max(score, found.get(span, 0.0))
     return [(*span, score) for span, score in found.items()]
 
@@ -115,7 +174,8 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with the array column ``secrets``: kind, start, end and score of every span.
 
-    Null texts have none.  A column of that name is replaced.
+    Null and empty texts have none; repeated rows each get their own.  A column of that
+    name is replaced.
     """
     scan = F.arrow_udf(
         lambda texts: pa.array([secret_spans(t.as_py() or "") for t in texts], SPANS),
