@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroster import schema
-from skyroster.operators import audits, estimates, forecast, journeys, network, quarantine, rebooking, render, reports, rotation_repairs as repairs, rotations
+from skyroster.operators import audits, estimates, forecast, journeys, network, quarantine, rebooking, render, reports, rotation_repairs as repairs, rotations, travellers
 from skyroster.plans import booking_replay, deliveries, dimension_load, flight_history as history, flight_replay, full_load, keys, leg_lives, lines, merge
 from skyroster.session import new_output_dir
 from skyroster.sources import feeds as feed_io
@@ -291,6 +291,11 @@ def passenger_trip_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.passenger_trip_chains(t.reservations, t.flights)
 
 
+def missing_direct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return travellers.missing_direct_routes(t.reservations, t.flights)
+
+
 def passenger_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return reports.passenger_double_bookings(t.reservations, t.flights)
@@ -471,6 +476,12 @@ def apply_flight_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _publish(spark, flight_replay.applied_flights(replay, t.flights), "flights", tables_dir, out_dir)
 
 
+def passenger_notices(spark: SparkSession, tables_dir: str, feeds_dir: str | None = None) -> DataFrame:
+    """Apply the flight log, then tell every passenger whose booked flight moved."""
+    t = _t(spark, tables_dir)
+    return travellers.passenger_notices(t.reservations, t.flights, apply_flight_log(spark, tables_dir, feeds_dir=feeds_dir))
+
+
 def flight_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every version of every flight, with the files that brought and ended it, written to a new folder."""
     target = out_dir or new_output_dir(spark, "flight-history")

@@ -1031,12 +1031,49 @@ def passenger_trip_chains(d):
     return out
 
 
+def missing_direct_routes(d):
+    direct = {(r["source_airport"], r["destination_airport"]) for r in d.flights}
+    known = {r["flight_id"]: r for r in d.flights if None not in [r[c] for c in MOVABLE]}
+    booked = defaultdict(list)
+    for p, f in {(r["passenger_id"], r["flight_id"]) for r in d.reservations}:
+        if f in known:
+            booked[p].append(known[f])
+    routes = defaultdict(list)
+    for p, legs in booked.items():
+        legs.sort(key=lambda r: (r["departure_time"], r["flight_id"]))
+        start = 0
+        for i, leg in enumerate(legs):
+            after = legs[i + 1] if i + 1 < len(legs) else None
+            if after is None or after["source_airport"] != leg["destination_airport"] \
+                    or not 0 <= _minutes(leg["arrival_time"], after["departure_time"]) <= 24 * 60:
+                ends = legs[start]["source_airport"], leg["destination_airport"]
+                if ends[0] != ends[1] and ends not in direct:
+                    routes[ends].append((p, _minutes(legs[start]["departure_time"], leg["arrival_time"]) / 60))
+                start = i + 1
+    return [(*ends, len(trips), len({p for p, _ in trips}), sum(h for _, h in trips) / len(trips)) for ends, trips in routes.items()]
+
+
+def passenger_notices(d):
+    new = {r[0]: dict(zip(FLIGHT_COLUMNS, r, strict=True)) for r in replay_flights(d)[0]}
+    old = {r["flight_id"]: r for r in d.flights}
+    lost = Counter()
+    for p, first, second, minutes, same in passenger_connections(d):
+        if same and minutes is not None and minutes >= 0:
+            a, b = new[first], new[second]
+            if a["destination_airport"] != b["source_airport"] or a["arrival_time"] > b["departure_time"]:
+                lost[p, first] += 1
+                lost[p, second] += 1
+    moved = {f: [v for c in MOVABLE for v in (old[f][c], new[f][c])] for f in old if f in new and any(old[f][c] != new[f][c] for c in MOVABLE)}
+    return [(p, f, *moved[f], lost[p, f]) for p, f in {(r["passenger_id"], r["flight_id"]) for r in d.reservations} if f in moved]
+
+
 def _trip_row(p, trip):
     return (p, trip[0]["flight_id"], trip[0]["source_airport"], trip[-1]["destination_airport"], len(trip),
             trip[0]["departure_time"], trip[-1]["arrival_time"],
             _minutes(trip[0]["departure_time"], trip[-1]["arrival_time"]))
 
 
+MOVABLE = ["source_airport", "destination_airport", "departure_time", "arrival_time"]
 FLIGHT_COLUMNS = ["flight_id", "airline", "source_airport", "destination_airport", "departure_time", "arrival_time", "aircraft_id"]
 
 

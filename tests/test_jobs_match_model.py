@@ -74,6 +74,8 @@ SIMPLE = {
     "passenger_connections": M.passenger_connections,
     "passenger_double_bookings": M.passenger_double_bookings,
     "passenger_trip_chains": M.passenger_trip_chains,
+    "missing_direct_routes": M.missing_direct_routes,
+    "passenger_notices": M.passenger_notices,
     "airport_reachability": M.airport_reachability,
     "merge_flight_changes": M.merge_flight_changes,
     "merge_booking_changes": M.merge_booking_changes,
@@ -194,6 +196,7 @@ def test_hot_passengers_split_by_minute_give_the_same_answers(spark, data_root,
          M.passenger_double_bookings(d))
     same(rows(reports.passenger_trip_chains(t.reservations, t.flights, hot_threshold=50)),
          M.passenger_trip_chains(d))
+    same(rows(travellers.missing_direct_routes(t.reservations, t.flights, hot_threshold=50)), M.missing_direct_routes(d))
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

@@ -17,7 +17,7 @@ PLAIN_JOBS = [
     "airline_mismatches", "overbooked_flights", "rotation_legs", "continuity_violations", "turnaround_violations",
     "rotation_verdicts", "aircraft_ground_times", "flight_board", "fleet_utilisation", "all_itineraries",
     "route_load_factors", "airline_summary", "airport_daily_traffic", "top_routes_by_bookings",
-    "passenger_connections", "passenger_double_bookings", "approx_passengers_per_airport",
+    "passenger_connections", "passenger_double_bookings", "missing_direct_routes", "approx_passengers_per_airport",
     "approx_duration_percentiles", "register_new_passengers", "missing_flight_deletes", "missing_booking_deletes",
     "interior_delete_requests", "booked_flight_delete_requests", "undersized_aircraft_updates", "full_flight_requests", "name_conflicts",
 ]
