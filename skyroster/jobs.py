@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroster import schema
-from skyroster.operators import audits, estimates, forecast, journeys, network, quarantine, rebooking, render, reports, rotation_repairs as repairs, rotations, travellers
+from skyroster.operators import audits, estimates, forecast, journeys, network, quarantine, rebooking, render, reports, rotation_plan as planning, rotation_repairs as repairs, rotations, travellers
 from skyroster.plans import booking_replay, deliveries, dimension_load, flight_history as history, flight_replay, full_load, keys, leg_lives, lines, merge
 from skyroster.session import new_output_dir
 from skyroster.sources import feeds as feed_io
@@ -179,6 +179,12 @@ def aircraft_ground_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rotations.aircraft_ground_times(_t(spark, tables_dir).flights)
 
 
+def rotation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole schedule dealt anew to as few aircraft of each airline and model as it takes."""
+    t = _t(spark, tables_dir)
+    return planning.rotation_plan(t.flights, t.aircraft)
+
+
 def rotation_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repairs.rotation_repairs(_t(spark, tables_dir).flights)
 

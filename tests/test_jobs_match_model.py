@@ -196,6 +196,7 @@ def test_hot_passengers_split_by_minute_give_the_same_answers(spark, data_root,
          M.passenger_double_bookings(d))
     same(rows(reports.passenger_trip_chains(t.reservations, t.flights, hot_threshold=50)),
          M.passenger_trip_chains(d))
+    from skyroster.operators import travellers
     same(rows(travellers.missing_direct_routes(t.reservations, t.flights, hot_threshold=50)), M.missing_direct_routes(d))
 
 
