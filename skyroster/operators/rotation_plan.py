@@ -23,6 +23,12 @@ from skyroster.session import new_output_dir
 ORDER = ["time", "lands", "flight_id"]  # a landing is of use only after its time
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    folder = new_output_dir(rows.sparkSession, "rotation-plan")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _so_far(events: DataFrame, combine: Callable[[Column], Column], values: dict[str, Column], upto: int) -> DataFrame:
     """Add each value combined over all events of the same stand up to ``upto`` rows from this one."""
     events = events.withColumn("minute", F.floor(F.col("time") / US_PER_MINUTE))
@@ -56,7 +62,7 @@ def linked_legs(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     both = F.array(event("source_airport", epoch_us(F.col("departure_time")), False), event("destination_airport", ready, True))
     events = legs.select("flight_id", F.explode(both).alias("event")).select("flight_id", "event.*")
 
-    counted = _so_far(events, F.sum, {"landings": F.col("lands").cast("bigint"), "departures": (~F.col("lands")).cast("bigint")}, 0)
+    counted = _stored(_so_far(events, F.sum, {"landings": F.col("lands").cast("bigint"), "departures": (~F.col("lands")).cast("bigint")}, 0))
     lacking = F.col("departures") - F.col("landings")
     new = _so_far(counted, F.max, {"new_before": lacking}, -1)
     leaving = new.filter(~F.col("lands")).select(
@@ -67,14 +73,7 @@ def linked_legs(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def rotation_plan(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """One row per leg: flight_id, airline, model, rotation (its first flight's id) and leg_no from 1."""
-    spark = flights.sparkSession
-
-    def stored(rows: DataFrame) -> DataFrame:
-        folder = new_output_dir(spark, "rotation-plan")
-        rows.write.parquet(folder)
-        return spark.read.parquet(folder)
-
-    legs = stored(linked_legs(flights, aircraft).select(
+    legs = _stored(linked_legs(flights, aircraft).select(
         "flight_id", "airline", "model", F.coalesce("previous_id", "flight_id").alias("rotation"),
         F.col("previous_id").isNotNull().cast("int").alias("back")))
     while True:
@@ -82,4 +81,4 @@ def rotation_plan(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
         ahead = legs.join(further, "rotation")
         if ahead.filter("_more > 0").isEmpty():
             return legs.select("flight_id", "airline", "model", "rotation", (F.col("back") + 1).cast("int").alias("leg_no"))
-        legs = stored(ahead.select("flight_id", "airline", "model", F.col("_first").alias("rotation"), (F.col("back") + F.col("_more")).alias("back")))
+        legs = _stored(ahead.select("flight_id", "airline", "model", F.col("_first").alias("rotation"), (F.col("back") + F.col("_more")).alias("back")))
