@@ -17,6 +17,7 @@ from skyroster.plans import booking_replay, flight_replay
 from skyroster.plans.lines import BOOKING_ACTIONS, shape_fault, well_formed_booking_changes
 from skyroster.plans.merge import PAIR
 from skyroster.plans.ordered import LINE_ORDER
+from skyroster.session import stored
 from skyroster.sources.feeds import parse_booking_log
 from skyroster.sources.tables import Tables
 from skyroster.streaming.sinks import Versions, feed_stream, run_available
@@ -169,8 +170,9 @@ def stream_booking_log(spark: SparkSession, source: str, tables: Tables, state_d
     run_available(feed_stream(spark, source, feed, max_files_per_trigger).writeStream.foreachBatch(replayer),
                   f"{state_dir}/checkpoint")
     verdicts = replayer.decided()
-    lines = booking_replay._prepare(replayer.all_lines(), tables.reservations, tables.passengers,
-                                    tables.flights, tables.aircraft)
+    # Both tables are made from these lines.
+    lines = stored(booking_replay._prepare(replayer.all_lines(), tables.reservations, tables.passengers,
+                                           tables.flights, tables.aircraft), "booking-lines")
     result = booking_replay.BookingReplay(verdicts, lines)
     return (booking_replay.applied_reservations(result, tables.reservations),
             booking_replay.applied_passengers(result, tables.passengers), verdicts)

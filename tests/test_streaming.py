@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -11,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import sequential_model as M
-from skyroster import jobs
-from skyroster.sources.tables import read_tables
+from skyroster import jobs, schema
+from skyroster.sources.tables import Tables, read_tables
 from skyroster.streaming import jobs as streams
 from test_jobs_match_model import model, rows, same
 
@@ -78,3 +79,16 @@ def test_log_stream_matches_batch_replay(spark, data_root, job):
     batch = jobs.apply_booking_log if job == "stream_booking_log" else jobs.apply_flight_log
     got = Counter(tuple(r) for r in getattr(jobs, job)(spark, folder, state_dir=tempfile.mkdtemp()).collect())
     assert got == Counter(tuple(r) for r in batch(spark, folder).collect())
+
+
+def test_both_tables_come_from_lines_that_were_read_once(spark, tmp_path):
+    """A made-up log of one file."""
+    noon = dt.datetime(2024, 1, 1, 12)
+    spark.createDataFrame([(1, 1, noon, "CREATE,10,1,Ann")], schema.FEED).write.parquet(f"{tmp_path}/log")
+    made = {"flights": [(10, "Red", "AAA", "BBB", noon, noon + dt.timedelta(hours=1), "jet")], "aircraft": [("jet", "Red", "J", 100)]}
+    tables = Tables(**{name: spark.createDataFrame(made.get(name, []), getattr(schema, name.upper()))
+                       for name in ("airports", "aircraft", "passengers", "flights", "reservations")})
+    reservations, passengers, _ = streams.stream_booking_log(spark, f"{tmp_path}/log", tables, f"{tmp_path}/state", feed=None)
+    assert (rows(reservations), rows(passengers)) == ([(1, 10)], [(1, "Ann")])
+    for table in (reservations, passengers):
+        assert not [file for file in table.inputFiles() if "/landed/" in file]
