@@ -107,11 +107,11 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmented(_table(spark, tables_dir, "documents"))
 
 
-def segmented(documents: DataFrame) -> DataFrame:
-    """One row per document and sampled segmentation: doc_id, sample, ids, score, inclusion and lossless."""
+def segmented(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document and sampled segmentation: doc_id, columns to ``keep``, sample, ids, score, inclusion and lossless."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    sampled = segmentations.add_segmentations(documents.select("doc_id", "text"), model)
-    return sampled.select("doc_id", F.posexplode("segmentations").alias("sample", "segmentation")).select("doc_id", "sample", "segmentation.*")
+    sampled = segmentations.add_segmentations(documents.select("doc_id", *keep, "text"), model)
+    return sampled.select("doc_id", *keep, F.posexplode("segmentations").alias("sample", "segmentation")).select("doc_id", *keep, "sample", "segmentation.*")
 
 
 def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
