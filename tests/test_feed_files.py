@@ -41,3 +41,17 @@ def test_rejections_name_the_first_broken_rule(spark, tmp_path):
     feed = read_feed_files(spark, str(tmp_path)).drop("feed")
     got = sorted(map(tuple, airport_feed_rejections(spark.createDataFrame(STORED, COLUMNS), feed).collect()))
     assert got == [(1, 2, "bad_boolean"), (3, 2, "duplicate_key"), (4, 2, "name_empty"), (5, 1, "duplicate_key")]
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    for batch in range(1, 151):
+        _deliver(tmp_path, "airport_feed", batch, b"a\nb\n")
+    spark.sparkContext.setJobGroup("listing", "list delivered files")
+    try:
+        feed = read_feed_files(spark, str(tmp_path), "airport_feed")
+    finally:
+        spark.sparkContext.setJobGroup("tests", "tests")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages) < 150
+    assert feed.count() == 300
