@@ -40,10 +40,12 @@ def stream_seat_counts(spark: SparkSession, source: str, reservations: DataFrame
         seats.write(last.select(*PAIR, "action", "at.*"), epoch)
 
     run_available(feed_stream(spark, source, feed).writeStream.foreachBatch(add), f"{state_dir}/checkpoint")
-    logged = seats.all().groupBy(*PAIR).agg(F.max_by("action", order).alias("action"))
-    held = reservations.select(*PAIR).distinct().join(logged.select(*PAIR), PAIR, "left_anti").unionByName(
-        logged.filter(F.col("action") == "CREATE").select(*PAIR))
-    return held.groupBy("flight_id").agg(F.count(F.lit(1)).alias("seats"))
+    # Stored seats have no line and so come before all lines.  One shuffle by flight serves both counts, and no task
+    # has to hold seats before it.
+    changes = reservations.select(*PAIR, F.lit("CREATE").alias("action")).unionByName(seats.all(), allowMissingColumns=True)
+    changes = changes.select(*PAIR, *LINE_ORDER, (F.col("action") == "CREATE").alias("held")).repartition("flight_id")
+    return (changes.groupBy(*PAIR).agg(F.max_by("held", order).alias("held")).filter("held")
+            .groupBy("flight_id").agg(F.count(F.lit(1)).alias("seats")))
 
 
 class _FirstDeliveries:

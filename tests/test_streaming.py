@@ -92,3 +92,14 @@ def test_both_tables_come_from_lines_that_were_read_once(spark, tmp_path):
     assert (rows(reservations), rows(passengers)) == ([(1, 10)], [(1, "Ann")])
     for table in (reservations, passengers):
         assert not [file for file in table.inputFiles() if "/landed/" in file]
+
+
+def test_stored_and_logged_seats_are_counted_together(spark, tmp_path):
+    """Made-up seats: one stored twice, one cancelled, one cancelled and booked again, one new; no join holds them a second time."""
+    noon = dt.datetime(2024, 1, 1, 12)
+    log = ["DELETE,10,2,Bob", "DELETE,10,3,Cy", "CREATE,10,3,Cy", "CREATE,11,1,Ann", "DELETE,12,1,Ann"]
+    spark.createDataFrame([(1, n, noon, line) for n, line in enumerate(log, 1)], schema.FEED).write.parquet(f"{tmp_path}/log")
+    stored = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (3, 10), (1, 12)], schema.RESERVATIONS)
+    seats = streams.stream_seat_counts(spark, f"{tmp_path}/log", stored, f"{tmp_path}/state", feed=None)
+    same(rows(seats), [(10, 2), (11, 1)])
+    assert "Join" not in seats._jdf.queryExecution().executedPlan().toString()
