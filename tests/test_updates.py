@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 import sequential_model as M
 from sequential_model import FLIGHT_COLUMNS as FLIGHT
 from sequential_model import table
-from skyroster import jobs
+from skyroster import jobs, schema
 from skyroster.functions.fields import parse_int, parse_long, parse_time
 from skyroster.operators import rebooking, rotation_repairs
-from skyroster.plans import booking_replay, full_load
+from skyroster.plans import booking_replay, flight_replay, full_load
 from skyroster.sources.tables import read_table, read_tables, read_together
 from test_jobs_match_model import same
 
@@ -65,6 +65,31 @@ def test_loads_start_from_a_folder_of_files(spark, data_root, tmp_path):
     same(jobs.load_all_feeds(spark, folder, feeds_dir=files).collect(), jobs.flight_board(spark, folder).collect())
 
 
+def reads(df):
+    """How often a plan reads one of the frames made from rows."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
+
+
+def test_accepted_changes_apply_in_one_pass(spark):
+    """Made-up changes of two accepted files and a refused one."""
+    verdicts = spark.createDataFrame([(1, True), (2, True), (3, False)], "batch_id long, accepted boolean")
+    lines = spark.createDataFrame([(1, 1, "CREATE", 1, 10), (1, 2, "DELETE", 2, 10), (2, 1, "DELETE", 1, 10), (2, 2, "CREATE", 3, 10), (2, 3, "DELETE", 4, 10), (3, 1, "DELETE", 5, 10)],
+                                  "batch_id long, line_no int, action string, passenger_id long, flight_id long")
+    stored = spark.createDataFrame([(2, 10), (4, 10), (5, 10), (5, 10), (6, None), (None, None)], schema.RESERVATIONS)
+    seats = booking_replay.applied_reservations(booking_replay.BookingReplay(verdicts, lines), stored)
+    same(seats.collect(), [(3, 10), (5, 10), (6, None), (None, None)])
+    assert reads(seats) == 3
+
+    noon, one = dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 1, 13)
+    flight = lambda airline, at: (airline, "AAA", "BBB", noon, at, "jet")
+    changes = [(1, 1, "UPDATE", 1, *flight(None, one)), (1, 2, "CREATE", 2, *flight("Red", one)), (2, 1, "DELETE", 3, *[None] * 6), (2, 2, "UPDATE", 9, *flight("Red", one)), (3, 1, "DELETE", 4, *[None] * 6)]
+    lines = spark.createDataFrame(changes, "batch_id long, line_no int, action string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.FLIGHTS.fields))
+    stored = spark.createDataFrame([(number, *flight("Blue", noon)) for number in (1, 3, 4, 5, 5)], schema.FLIGHTS)
+    flights = flight_replay.applied_flights(flight_replay.FlightReplay(verdicts, lines), stored)
+    same(flights.collect(), [(1, *flight(None, one)), (2, *flight("Red", one)), *[(number, *flight("Blue", noon)) for number in (4, 5, 5)]])
+    assert reads(flights) == 3
+
+
 def test_flight_versions(spark, folder):
     d = M.Data(folder)
     final, verdicts, _ = M.replay_flights(d)
