full_flight_requests: follow seats only on flights that may fill

Symptom: full_flight_requests shuffled several times what it read, though few flights ever fill.
Evidence: Every booking line went through five shuffles, and the running seat count, which takes its lines twice, had the log parsed and put in order twice.
Fix: The log is parsed once into narrow stored rows. Flights with fewer stored bookings and requests together than seats are left out before seats are followed; no table is broadcast by hint.
Effect: at 1 GB of input CPU 811 -> 448 s, shuffle 4.77 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 3876 -> 1766 s, shuffle 29.76 -> 10.35 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 7.95 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 819 -> 448 s, shuffle 4.80 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 805 -> 403 MB.

@@ -15,6 +15,7 @@ from skyroster.operators.audits import seats_booked
 from skyroster.plans.lines import well_formed_booking_changes, well_formed_flight_changes
 from skyroster.plans.ordered import LINE_ORDER, previous_in_key, sum_before
 from skyroster.schema import FLIGHTS
+from skyroster.session import stored
 
 FLIGHT_VALUES = [f.name for f in FLIGHTS.fields if f.name != "flight_id"]
 PAIR = ["passenger_id", "flight_id"]
@@ -99,9 +100,8 @@ def undersized_aircraft_updates(flights: DataFrame, flight_log: DataFrame, aircr
             .select("batch_id", "line_no", "flight_id", "aircraft_id", "capacity", "seats_booked"))
 
 
-def _seat_lines(reservations: DataFrame, booking_log: DataFrame) -> DataFrame:
+def _seat_lines(reservations: DataFrame, changes: DataFrame) -> DataFrame:
     """Well-formed booking lines with ``held_before`` and the seat change they make."""
-    changes = well_formed_booking_changes(booking_log)
     stored = reservations.select(*PAIR).distinct().withColumn("_stored", F.lit(True))
     prev = previous_in_key(PAIR, "action")
     lines = changes.withColumn("_prev", prev).join(stored, PAIR, "left")
@@ -115,7 +115,7 @@ def _seat_lines(reservations: DataFrame, booking_log: DataFrame) -> DataFrame:
 
 def missing_booking_deletes(reservations: DataFrame, booking_log: DataFrame) -> DataFrame:
     """DELETE lines for seats not held in the merged state before them."""
-    lines = _seat_lines(reservations, booking_log)
+    lines = _seat_lines(reservations, well_formed_booking_changes(booking_log))
     return lines.filter((F.col("action") == "DELETE") & ~F.col("held_before")).select(
         "batch_id", "line_no", "passenger_id", "flight_id")
 
@@ -128,11 +128,19 @@ def flight_capacity(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def full_flight_requests(reservations: DataFrame, booking_log: DataFrame, flights: DataFrame,
                          aircraft: DataFrame) -> DataFrame:
-    """CREATE lines made when the flight is already full in the merged state."""
-    lines = sum_before(_seat_lines(reservations, booking_log), ["flight_id"], F.col("delta"), "logged")
-    # One row per flight with a known capacity: the capacity and stored bookings.
-    info = (flight_capacity(flights, aircraft).filter(F.col("capacity").isNotNull())
-            .join(seats_booked(reservations, "stored_seats"), "flight_id", "left"))
+    """CREATE lines made when the flight is already full in the merged state.
+
+    A flight with fewer stored bookings and requests together than seats never
+    fills, so seats are only followed on the others.
+    """
+    changes = stored(well_formed_booking_changes(booking_log).select(*LINE_ORDER, "action", *PAIR), "booking-changes")
+    requests = changes.filter(F.col("action") == "CREATE").groupBy("flight_id").agg(F.count(F.lit(1)).alias("requests"))
+    # One row per flight that may fill: its capacity and stored bookings.
+    info = stored(flight_capacity(flights, aircraft).filter(F.col("capacity").isNotNull())
+                  .join(seats_booked(reservations, "stored_seats"), "flight_id", "left").join(requests, "flight_id")
+                  .filter(F.coalesce("stored_seats", F.lit(0)) + F.col("requests") >= F.col("capacity")).drop("requests"), "filling-flights")
+    booked, changes = (rows.join(info.select("flight_id"), "flight_id", "left_semi") for rows in (reservations, changes))
+    lines = sum_before(_seat_lines(booked, changes), ["flight_id"], F.col("delta"), "logged")
     taken = F.coalesce("stored_seats", F.lit(0)) + F.col("logged")
     return (lines.filter(F.col("action") == "CREATE")
             .join(info, "flight_id")
