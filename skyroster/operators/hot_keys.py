missing_direct_routes: set busy passengers apart once for all trip steps

Symptom: missing_direct_routes shuffled many times what it read.
Evidence: Both steps that chain flights into trips looked for passengers with very many bookings on their own, so the second one ran the first one again for each of its parts, and joining the parts again cost another shuffle.
Fix: passenger_trip_chains splits the bookings once, before they meet the flights, and takes each part through all steps. Flights of ordinary passengers are dealt out once, by passenger.
Effect: at 1 GB of input CPU 638 -> 434 s, shuffle 5.21 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.49 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 472 -> 438 MB; at 6 GB of input CPU 3733 -> 1776 s, shuffle 54.93 -> 15.10 GB, spill 0.12 -> 0.00 GB, read 5.83 -> 4.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 990 -> 1040 MB; with hot keys, at 1 GB of input CPU 961 -> 530 s, shuffle 8.69 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.69 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 472 -> 438 MB.

@@ -28,9 +28,12 @@ def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold).select(key)
 
 
-def split_by_heat(df: DataFrame, key: str, threshold: int) -> tuple[DataFrame | None, DataFrame]:
+def split_by_heat(df: DataFrame, key: str, threshold: int | None) -> tuple[DataFrame | None, DataFrame | None]:
     """(rows of ordinary keys, rows of hot keys); with ``threshold <= 0`` every
-    key is hot and there are no ordinary rows (None)."""
+    key is hot and there are no ordinary rows (None), and with ``threshold``
+    None every key is ordinary."""
+    if threshold is None:
+        return df, None
     if threshold <= 0:
         return None, df
     hot = F.broadcast(hot_keys(df, key, threshold))
@@ -45,7 +48,7 @@ def _join_on_bucket(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 
 
 def with_next(df: DataFrame, key: str, order: list[str], carry: list[str], ts: str,
-              threshold: int = HOT_THRESHOLD) -> DataFrame:
+              threshold: int | None = HOT_THRESHOLD) -> DataFrame:
     """Add ``next_<c>`` for every ``c`` in ``carry``: the values of the next
     row of the same key in ``order`` (null for a key's last row)."""
     row = F.struct(*[F.col(c) for c in order + [c for c in carry if c not in order]])
@@ -57,6 +60,9 @@ def with_next(df: DataFrame, key: str, order: list[str], carry: list[str], ts: s
         return out.drop("_next")
 
     cold, hot = split_by_heat(df, key, threshold)
+    plain = None if cold is None else finish(cold, F.lead(row).over(Window.partitionBy(key).orderBy(*order)))
+    if hot is None:
+        return plain
     bucketed = hot.withColumn("_bucket", minute_of(F.col(ts)))
     local = bucketed.withColumn("_local", F.lead(row).over(Window.partitionBy(key, "_bucket").orderBy(*order)))
     firsts = bucketed.groupBy(key, "_bucket").agg(F.min(row).alias("_first"))
@@ -64,19 +70,24 @@ def with_next(df: DataFrame, key: str, order: list[str], carry: list[str], ts: s
         Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last())))
     joined = _join_on_bucket(local, following.select(key, "_bucket", "_following"), key)
     split = finish(joined, F.coalesce("_local", "_following")).drop("_bucket", "_local", "_following")
-    if cold is None:
-        return split
-    return finish(cold, F.lead(row).over(Window.partitionBy(key).orderBy(*order))).unionByName(split)
+    return split if plain is None else plain.unionByName(split)
 
 
 def with_running_sums(df: DataFrame, key: str, order: list, sums: dict[str, Column], ts: str,
-                      threshold: int = HOT_THRESHOLD) -> DataFrame:
+                      threshold: int | None = HOT_THRESHOLD) -> DataFrame:
     """Add, for each ``name: value``, the sum of ``value`` over rows of the same
     key up to and including this one in ``order``.
 
     ``order`` must sort rows with a missing ``ts`` last, as buckets do.
     """
     cold, hot = split_by_heat(df, key, threshold)
+    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = cold
+    if cold is not None:
+        for name, value in sums.items():
+            plain = plain.withColumn(name, F.sum(value).over(upto))
+    if hot is None:
+        return plain
     bucketed = hot.withColumn("_bucket", minute_of(F.col(ts)))
     local_upto = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -89,13 +100,7 @@ def with_running_sums(df: DataFrame, key: str, order: list, sums: dict[str, Colu
     for name, value in sums.items():
         split = split.withColumn(name, F.sum(value).over(local_upto) + F.col(f"_p_{name}"))
     split = split.drop("_bucket", *[f"_p_{n}" for n in sums])
-    if cold is None:
-        return split
-    upto = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain = cold
-    for name, value in sums.items():
-        plain = plain.withColumn(name, F.sum(value).over(upto))
-    return plain.unionByName(split)
+    return split if plain is None else plain.unionByName(split)
 
 
 def with_running_counts(df: DataFrame, key: str, order: list, counted: dict[str, Column], ts: str,

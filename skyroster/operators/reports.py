@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyroster.functions.durations import US_PER_HOUR, duration_minutes, elapsed_us, minutes_between, \
     whole_hours_half_even
 from skyroster.operators.audits import seats_booked
-from skyroster.operators.hot_keys import HOT_THRESHOLD, with_next, with_running_counts, with_running_sums
+from skyroster.operators.hot_keys import HOT_THRESHOLD, split_by_heat, with_next, with_running_counts, with_running_sums
 
 def board_order() -> list[Column]:
     """Departure time (missing times last), then flight id."""
@@ -227,10 +227,18 @@ def passenger_trip_chains(reservations: DataFrame, flights: DataFrame,
     arrival and total travel minutes.  Flights without both times are left
     out.  Trip numbers are running counts of trip breaks, so no passenger's
     flights are gathered in one group (``skyroster.operators.hot_keys``).
+    Passengers with very many bookings are set apart once, before all steps, so
+    that the flights of all others are dealt out once for all of them.
     """
     legs = flights.filter(F.col("departure_time").isNotNull() & F.col("arrival_time").isNotNull()).select(
         "flight_id", "source_airport", "destination_airport", "departure_time", "arrival_time")
-    trips = reservations.select("passenger_id", "flight_id").join(legs, "flight_id")
+    ordinary, hot = split_by_heat(reservations.select("passenger_id", "flight_id"), "passenger_id", hot_threshold)
+    chains = _chained(hot.join(legs, "flight_id"), max_connection_minutes, 0)
+    return chains if ordinary is None else _chained(ordinary.join(legs, "flight_id"), max_connection_minutes, None).unionByName(chains)
+
+
+def _chained(trips: DataFrame, max_connection_minutes: float, hot_threshold: int | None) -> DataFrame:
+    """Booked flights chained into trips."""
     order = ["departure_time", "flight_id"]
     linked = with_next(trips, "passenger_id", order, ["source_airport", "departure_time"], "departure_time",
                        hot_threshold)

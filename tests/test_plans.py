@@ -48,3 +48,8 @@ def test_itinerary_filter_reaches_the_scan(spark, data_root):
     text = plan(jobs.passenger_itinerary(spark, os.path.join(data_root, "sf0.001")))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert any("EqualTo(passenger_id,500)" in line for line in pushed)
+
+
+def test_passengers_with_many_bookings_are_set_apart_once_for_all_steps_of_a_trip(spark, data_root):
+    trips = jobs.passenger_trip_chains(spark, os.path.join(data_root, "sf0.001"))
+    assert trips._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti") == 1
